@@ -14,9 +14,9 @@ NUMBER_PADDING = " \t\r"
 # An optionally signed run of ASCII digits; \z anchors at the very end, so a
 # trailing line feed does not slip through.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
-# A date written exactly as yyyy-MM-dd.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# A date written exactly as yyyy-MM-dd: ten characters, parsed strictly.
 DATE_PATTERN = "yyyy-MM-dd"
+DATE_LENGTH = 10
 ALERT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -44,8 +44,13 @@ def strict_int(text: Column) -> Column:
 
 def strict_date(text: Column) -> Column:
     """Midnight (session zone, UTC in this library) of an exact ``yyyy-MM-dd``
-    calendar date; impossible dates such as 2020-02-30 give null."""
-    return F.when(text.rlike(DATE_TEXT), F.try_to_timestamp(text, F.lit(DATE_PATTERN)))
+    calendar date; impossible dates such as 2020-02-30 give null.
+
+    Spark's strict parser takes exactly two digits for month and day and at
+    least four for the year, with no sign or padding, so a ten-character text
+    that parses is exactly ``yyyy-MM-dd``.
+    """
+    return F.when(F.length(text) == DATE_LENGTH, F.try_to_timestamp(text, F.lit(DATE_PATTERN)))
 
 
 def rating_columns(fields: Column) -> list[Column]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators.catalog import catalog_items, with_catalog
 from ratingflow.operators.windows import (
-    DAY_SECONDS, ROLLUP_WINDOW_SECONDS, as_timestamp, day_start, sliding_offsets, tumbling_start,
+    DAY_SECONDS, ROLLUP_WINDOW_SECONDS, as_timestamp, day_start, tumbling_start,
 )
 from ratingflow.functions.formatting import alert_text
 
@@ -50,9 +50,26 @@ def dated_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("rated_at").isNotNull() & F.col("item_id").isNotNull())
 
 
+_DATED = "_first_rated_at"
+
+
+def aggregate_dated(ratings: DataFrame, keys: list, *aggregates) -> DataFrame:
+    """Aggregate per ``keys`` (the first derived from ``rated_at``), keeping only
+    groups of dated ratings.
+
+    Undated rows land in a group whose date-derived key is null; they are
+    dropped after the aggregation by testing an aggregate. A filter on the raw
+    rows would be pushed below the parsing projection by the optimizer and parse
+    every line twice; a test on an aggregate stays where it is.
+    """
+    grouped = ratings.groupBy(*keys).agg(*aggregates, F.min("rated_at").alias(_DATED))
+    return grouped.where(F.col(_DATED).isNotNull()).drop(_DATED)
+
+
 def catalog_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Dated ratings of items that are in the catalog (broadcast semi join)."""
-    return dated_ratings(ratings).join(catalog_items(catalog), "item_id", "left_semi")
+    """Ratings of items that are in the catalog (broadcast semi join); the
+    aggregations over them drop undated rows with :func:`aggregate_dated`."""
+    return ratings.join(catalog_items(catalog), "item_id", "left_semi")
 
 
 def rating_rollup(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -63,9 +80,8 @@ def rating_rollup(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     Spark plans the exact distinct count by first shuffling on (window, item,
     rating), whose groups are small however hot an item is.
     """
-    per_window = dated_ratings(ratings).groupBy(
-        tumbling_start(F.col("rated_at")).alias("window_start"), "item_id"
-    ).agg(
+    per_window = aggregate_dated(
+        ratings, [tumbling_start(F.col("rated_at")).alias("window_start"), "item_id"],
         F.count(F.lit(1)).alias("rating_count"),
         F.sum("rating").alias("rating_sum"),
         F.countDistinct("rating").alias("unique_rating_count"),
@@ -81,9 +97,8 @@ def daily_item_totals(ratings: DataFrame) -> DataFrame:
     them; computing them first means only one row per day and item is copied
     into the overlapping windows, not every rating.
     """
-    return dated_ratings(ratings).groupBy(
-        day_start(F.col("rated_at")).alias("day"), "item_id"
-    ).agg(
+    return aggregate_dated(
+        ratings, [day_start(F.col("rated_at")).alias("day"), "item_id"],
         F.count(F.lit(1)).alias("rows"),
         F.sum("rating").alias("rating_total"),
         F.count("rating").alias("rated"),
@@ -94,21 +109,55 @@ def _mean(total: str, count: str):
     return F.when(F.col(count) > 0, F.col(total).cast("double") / F.col(count))
 
 
+def sliding_sums(daily: DataFrame, days_list: tuple[int, ...]) -> DataFrame:
+    """Sums of the daily totals over D-day windows starting at every UTC day,
+    for each D in ``days_list``, one row per item and window start that any
+    of the windows could hold a rating for.
+
+    Rather than copying each daily total into D windows, the candidate starts
+    are derived per item from its runs of rated days (days closer than the
+    longest window belong to one run; a run from day a to day b can start
+    windows from a - D + 1 to b), and each D-day sum is a window function with
+    a range frame of D days over the item's days. The work is proportional to
+    items times active days whatever D is, and one item's rows never exceed
+    the number of days, however many ratings it has.
+    """
+    longest = max(days_list)
+    # Co-locate each item's days once; run detection, the candidate grid and
+    # the range windows all reuse this partitioning.
+    daily = daily.repartition("item_id")
+    by_day = Window.partitionBy("item_id").orderBy("day")
+    runs = daily.select("item_id", "day", F.lag("day").over(by_day).alias("previous"))
+    breaks = (F.col("previous").isNull()
+              | (F.col("day") - F.col("previous") > longest * DAY_SECONDS)).cast("int")
+    runs = runs.select("item_id", "day", F.sum(breaks).over(
+        by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("run"))
+    spans = runs.groupBy("item_id", "run").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    starts = spans.select("item_id", F.explode(F.sequence(
+        F.col("first") - (longest - 1) * DAY_SECONDS, F.col("last"), F.lit(DAY_SECONDS))).alias("day"))
+    zero = F.lit(0).cast("long")
+    candidates = starts.select("item_id", "day", zero.alias("rows"), zero.alias("rating_total"),
+                               zero.alias("rated"))
+    grid = candidates.unionByName(daily.select("item_id", "day", "rows", "rating_total", "rated"))
+    grid = grid.groupBy("item_id", "day").agg(*[F.sum(c).alias(c) for c in
+                                                ("rows", "rating_total", "rated")])
+    sums = []
+    for days in days_list:
+        frame = by_day.rangeBetween(0, (days - 1) * DAY_SECONDS)
+        sums += [F.sum("rows").over(frame).alias(f"rows_{days}"),
+                 F.sum("rating_total").over(frame).alias(f"total_{days}"),
+                 F.sum("rated").over(frame).alias(f"rated_{days}")]
+    return grid.select("item_id", F.col("day").alias("start"), *sums)
+
+
 def sliding_stats_from_daily(daily: DataFrame, days: int) -> DataFrame:
     """Sliding D-day window statistics from :func:`daily_item_totals`."""
-    copies = daily.select(sliding_offsets(days).alias("back"), "day", "item_id", "rows",
-                          "rating_total", "rated").select(
-        (F.col("day") - F.col("back")).alias("start"), "item_id", "rows", "rating_total", "rated")
-    windows = copies.groupBy("start", "item_id").agg(
-        F.sum("rows").alias("rating_count"),
-        F.sum("rating_total").alias("rating_total"),
-        F.sum("rated").alias("rated"),
-    )
-    return windows.select(
+    sums = sliding_sums(daily, (days,)).where(F.col(f"rows_{days}") > 0)
+    return sums.select(
         as_timestamp(F.col("start")).alias("window_start"),
         as_timestamp(F.col("start") + F.lit(days * DAY_SECONDS)).alias("window_end"),
-        "item_id", "rating_count",
-        _mean("rating_total", "rated").alias("rating_mean"),
+        "item_id", F.col(f"rows_{days}").alias("rating_count"),
+        _mean(f"total_{days}", f"rated_{days}").alias("rating_mean"),
     )
 
 
@@ -159,22 +208,31 @@ def anomaly_preset_comparison(ratings: DataFrame, catalog: DataFrame,
                               presets: tuple[AlertPreset, ...] = PRESETS) -> DataFrame:
     """Alerts each preset raises on the same ratings; every preset gets a row.
 
-    The daily totals are computed once and shared by the presets.
+    One pass serves all presets: the daily totals are computed once and each
+    is copied into the windows of every preset (1 + 7 + 30 copies for the
+    standard three), tagged with the preset's name.
     """
     spark = ratings.sparkSession
     daily = daily_item_totals(catalog_ratings(ratings, catalog))
-    summaries = None
-    for preset in presets:
-        hits = threshold_anomalies(sliding_stats_from_daily(daily, preset.window_days), preset)
-        summary = hits.agg(
-            F.count(F.lit(1)).alias("anomalies"),
-            F.countDistinct("item_id").alias("items"),
-            F.max("rating_count").alias("max_rating_count"),
-        ).select(F.lit(preset.name).alias("preset"), "*")
-        summaries = summary if summaries is None else summaries.unionByName(summary)
+    lengths = tuple(sorted({p.window_days for p in presets}))
+    sums = sliding_sums(daily, lengths)
+    per_preset = sums.select("item_id", "start", F.explode(F.array(*[
+        F.struct(F.lit(p.name).alias("preset"),
+                 F.col(f"rows_{p.window_days}").alias("rating_count"),
+                 F.col(f"total_{p.window_days}").alias("rating_total"),
+                 F.col(f"rated_{p.window_days}").alias("rated"))
+        for p in presets])).alias("w")).select("item_id", "start", "w.*")
+    windows = per_preset.where(F.col("rating_count") > 0)
     settings = spark.createDataFrame(
         [(p.name, p.window_days, p.min_count, float(p.min_mean)) for p in presets],
         "preset string, window_days int, min_count int, min_mean double")
+    hits = windows.join(F.broadcast(settings), "preset").where(
+        (F.col("rating_count") >= F.col("min_count"))
+        & (_mean("rating_total", "rated") >= F.col("min_mean")))
+    summaries = hits.groupBy("preset").agg(
+        F.count(F.lit(1)).alias("anomalies"),
+        F.countDistinct("item_id").alias("items"),
+        F.max("rating_count").alias("max_rating_count"))
     return settings.join(F.broadcast(summaries), "preset", "left").select(
         "preset", "window_days", "min_count", "min_mean",
         F.coalesce("anomalies", F.lit(0)).alias("anomalies"),
@@ -184,7 +242,8 @@ def anomaly_preset_comparison(ratings: DataFrame, catalog: DataFrame,
 
 def daily_rating_volume(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ratings, distinct items and mean rating per UTC day, catalog items only."""
-    return catalog_ratings(ratings, catalog).groupBy(F.to_date("rated_at").alias("day")).agg(
+    return aggregate_dated(
+        catalog_ratings(ratings, catalog), [F.to_date("rated_at").alias("day")],
         F.count(F.lit(1)).alias("ratings"),
         F.countDistinct("item_id").alias("items"),
         F.avg("rating").alias("rating_mean"),
@@ -193,9 +252,8 @@ def daily_rating_volume(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def window_rating_totals(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Distinct items, ratings and mean rating per 30-day window."""
-    totals = catalog_ratings(ratings, catalog).groupBy(
-        tumbling_start(F.col("rated_at")).alias("window_start")
-    ).agg(
+    totals = aggregate_dated(
+        catalog_ratings(ratings, catalog), [tumbling_start(F.col("rated_at")).alias("window_start")],
         F.countDistinct("item_id").alias("items"),
         F.count(F.lit(1)).alias("ratings"),
         F.avg("rating").alias("rating_mean"),
@@ -232,11 +290,10 @@ def item_rating_histogram(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
 def unmatched_item_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Dated ratings the catalog join drops (item id missing or unknown), per
     30-day window and item id, null being one id."""
-    dated = ratings.where(F.col("rated_at").isNotNull())
-    unmatched = dated.join(catalog_items(catalog), "item_id", "left_anti")
-    return unmatched.groupBy(
-        tumbling_start(F.col("rated_at")).alias("window_start"), "item_id"
-    ).agg(F.count(F.lit(1)).alias("ratings"))
+    unmatched = ratings.join(catalog_items(catalog), "item_id", "left_anti")
+    return aggregate_dated(
+        unmatched, [tumbling_start(F.col("rated_at")).alias("window_start"), "item_id"],
+        F.count(F.lit(1)).alias("ratings"))
 
 
 def distinct_raters(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -246,15 +303,10 @@ def distinct_raters(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     first, which costs less at scale than a high-precision sketch buffer per
     task and group, and is never off.
     """
-    return catalog_ratings(ratings, catalog).groupBy(
-        tumbling_start(F.col("rated_at")).alias("window_start"), "item_id"
-    ).agg(F.countDistinct("user_id").alias("raters"))
-
-
-def _newest(frame: DataFrame, column: str) -> DataFrame:
-    """Rows of ``frame`` whose ``column`` equals its greatest value."""
-    newest = frame.agg(F.max(column).alias(column))
-    return frame.join(F.broadcast(newest), column)
+    return aggregate_dated(
+        catalog_ratings(ratings, catalog),
+        [tumbling_start(F.col("rated_at")).alias("window_start"), "item_id"],
+        F.countDistinct("user_id").alias("raters"))
 
 
 def with_positions(frame: DataFrame, order: list, limit: int) -> DataFrame:
@@ -264,10 +316,30 @@ def with_positions(frame: DataFrame, order: list, limit: int) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
+def newest_window_top(frame: DataFrame, order: list, limit: int,
+                      eligible: str | None = None) -> DataFrame:
+    """The first ``limit`` rows of the newest window (greatest ``window_start``
+    in ``frame``), in ``order``, numbered by ``position``.
+
+    One top-k ordered by window first does it in a single pass: the newest
+    window's rows come first, so they are all among the top ``limit`` rows
+    that matter. With ``eligible`` (a boolean column), the newest window is
+    still chosen among all rows, but only eligible rows are ranked.
+    """
+    first = [F.desc("window_start")]
+    if eligible is not None:
+        first.append(F.col(eligible).desc())
+    top = frame.orderBy(*first, *order).limit(limit)
+    newest = F.max("window_start").over(Window.partitionBy())
+    kept = top.withColumn("_newest", newest).where(F.col("window_start") == F.col("_newest"))
+    if eligible is not None:
+        kept = kept.where(F.col(eligible))
+    return kept.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+
+
 def top_items_newest_window(rollup: DataFrame, limit: int = 50) -> DataFrame:
     """The most rated items of the newest rollup window."""
-    newest = _newest(rollup, "window_start")
-    ranked = with_positions(newest, [F.desc("rating_count"), F.asc("item_id")], limit)
+    ranked = newest_window_top(rollup, [F.desc("rating_count"), F.asc("item_id")], limit)
     return ranked.select("position", "window_start", "item_id", "title", "rating_count")
 
 
@@ -275,13 +347,15 @@ def top_rated_items_newest_window(ratings: DataFrame, catalog: DataFrame, min_co
                                   limit: int = 50) -> DataFrame:
     """The best-rated items with at least ``min_count`` ratings in the newest
     30-day window that has any rating."""
-    per_window = catalog_ratings(ratings, catalog).groupBy(
-        tumbling_start(F.col("rated_at")).alias("window_start"), "item_id"
-    ).agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("rating_mean"))
-    newest = _newest(per_window, "window_start")
-    qualified = newest.where((F.col("rating_count") >= min_count) & F.col("rating_mean").isNotNull())
-    ranked = with_positions(
-        qualified, [F.desc("rating_mean"), F.desc("rating_count"), F.asc("item_id")], limit)
+    per_window = aggregate_dated(
+        catalog_ratings(ratings, catalog),
+        [tumbling_start(F.col("rated_at")).alias("window_start"), "item_id"],
+        F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("rating_mean"))
+    marked = per_window.withColumn(
+        "qualifies", (F.col("rating_count") >= min_count) & F.col("rating_mean").isNotNull())
+    ranked = newest_window_top(
+        marked, [F.desc("rating_mean"), F.desc("rating_count"), F.asc("item_id")], limit,
+        eligible="qualifies")
     titled = with_catalog(ranked, catalog, ("title",))
     return titled.select("position", "window_start", "item_id", "title", "rating_count",
                          "rating_mean")

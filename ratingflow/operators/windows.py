@@ -5,8 +5,7 @@ Tumbling windows are aligned to the Unix epoch (UTC), so a 30-day window is
 month. Sliding windows of D days advance by one day and start at every UTC
 midnight. The streaming jobs express the same windows with ``F.window`` so that
 watermarks can close them; these helpers serve batch plans, where plain
-arithmetic lets rows be pre-aggregated per day before they are copied into D
-overlapping windows.
+arithmetic lets rows be pre-aggregated per day before D-day sums are taken.
 """
 
 from __future__ import annotations
@@ -30,15 +29,6 @@ def day_start(ts: Column) -> Column:
     return tumbling_start(ts, DAY_SECONDS)
 
 
-def sliding_offsets(days: int) -> Column:
-    """One row per offset, in seconds, from a day's start back to the starts
-    of the D sliding windows that hold it (0, 1 day, ..., D-1 days); a
-    generator that copies a row into each of its windows."""
-    if days < 1:
-        raise ValueError("a sliding window is at least one day long")
-    return F.explode(F.sequence(F.lit(0), F.lit((days - 1) * DAY_SECONDS), F.lit(DAY_SECONDS)))
-
-
 def as_timestamp(epoch_seconds: Column) -> Column:
     """Timestamp of epoch seconds."""
     return F.timestamp_seconds(epoch_seconds)

@@ -36,12 +36,15 @@ def test_report_is_a_top_k_not_a_full_sort(spark, folder):
     assert "TakeOrderedAndProject" in text
 
 
-def test_sliding_windows_expand_daily_totals_not_ratings(spark, folder):
+def test_sliding_windows_use_range_frames_over_daily_totals(spark, folder):
     frame = batch.rating_anomalies_quiet(spark, folder)
     text = frame._jdf.queryExecution().optimizedPlan().toString()
+    assert "RangeFrame, currentrow" in text
+    # Ratings are never copied into windows: no Expand, and the only generator
+    # (candidate window starts) sits above the daily aggregate.
+    assert "Expand" not in text
     generate = text.index("Generate")
-    aggregate_below = text.index("Aggregate", generate)
-    assert aggregate_below > generate
+    assert text.index("Aggregate", generate) > generate
 
 
 def test_no_job_uses_python_evaluation(spark, folder):
