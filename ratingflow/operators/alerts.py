@@ -64,3 +64,24 @@ def alert_summary(parsed: DataFrame) -> DataFrame:
         F.max("rating_mean").alias("max_rating_mean"),
         F.max("window_start").alias("last_window"),
     )
+
+
+def reconcile_alerts(parsed: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Alerts on the alert topic against anomalies recomputed from ratings.
+
+    Both sides are reduced to distinct (window_start, window_days, title,
+    rating_count, rating_mean); re-sent copies count once. ``status`` is
+    ``confirmed`` for an alert the ratings justify exactly, ``feed_only`` for
+    an alert they do not, and ``missing`` for an anomaly never published.
+    Recomputed anomalies without a title are left out: they publish no text.
+    """
+    key = ["window_start", "window_days", "title", "rating_count", "rating_mean"]
+    feed = parsed.where(F.col("window_start").isNotNull()).select(*key).distinct().withColumn(
+        "on_feed", F.lit(True))
+    fresh = recomputed.where(F.col("title").isNotNull()).select(*key).distinct().withColumn(
+        "from_ratings", F.lit(True))
+    both = feed.join(fresh, key, "full_outer")
+    status = (F.when(F.col("on_feed").isNotNull() & F.col("from_ratings").isNotNull(), "confirmed")
+              .when(F.col("on_feed").isNotNull(), "feed_only")
+              .otherwise("missing"))
+    return both.select(*key, status.alias("status"))

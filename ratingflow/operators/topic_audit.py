@@ -62,12 +62,12 @@ def repeated_values(messages: DataFrame) -> DataFrame:
         F.col("first.offset").alias("first_offset"))
 
 
-def lateness_profile(ratings: DataFrame, block_size: int = OFFSET_BLOCK) -> DataFrame:
-    """How many whole days each dated rating lags behind the greatest date
-    already seen at lower offsets of its partition, counted per partition and
-    lag. Undated rows are ignored, also as earlier rows."""
+def with_newest_seen(ratings: DataFrame, block_size: int = OFFSET_BLOCK) -> DataFrame:
+    """Dated ratings with ``day`` (epoch day of ``rated_at``) and ``seen``:
+    the greatest day at lower offsets of the same partition, null for the
+    first dated row. Undated rows are ignored, also as earlier rows."""
     dated = ratings.where(F.col("rated_at").isNotNull()).select(
-        "partition", "offset", _block("offset", block_size).alias("block"),
+        "*", _block("offset", block_size).alias("block"),
         F.floor(F.unix_seconds("rated_at") / F.lit(DAY_SECONDS)).cast("long").alias("day"))
     earlier_in_block = (Window.partitionBy("partition", "block").orderBy("offset")
                         .rowsBetween(Window.unboundedPreceding, -1))
@@ -77,7 +77,39 @@ def lateness_profile(ratings: DataFrame, block_size: int = OFFSET_BLOCK) -> Data
                       .rowsBetween(Window.unboundedPreceding, -1))
     blocks = blocks.select("partition", "block",
                            F.max("block_max").over(earlier_blocks).alias("seen_before"))
-    seen = F.greatest("seen_in_block", "seen_before")
-    lag = F.greatest(F.coalesce(seen - F.col("day"), F.lit(0)), F.lit(0)).cast("int")
-    return rows.join(blocks, ["partition", "block"]).groupBy(
-        "partition", lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("ratings"))
+    joined = rows.join(blocks, ["partition", "block"])
+    return joined.withColumn("seen", F.greatest("seen_in_block", "seen_before")).drop(
+        "block", "seen_in_block", "seen_before")
+
+
+def lateness_profile(ratings: DataFrame, block_size: int = OFFSET_BLOCK) -> DataFrame:
+    """How many whole days each dated rating lags behind the greatest date
+    already seen at lower offsets of its partition, counted per partition and
+    lag. Undated rows are ignored, also as earlier rows."""
+    rows = with_newest_seen(ratings.select("partition", "offset", "rated_at"), block_size)
+    lag = F.greatest(F.coalesce(F.col("seen") - F.col("day"), F.lit(0)), F.lit(0)).cast("int")
+    return rows.groupBy("partition", lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("ratings"))
+
+
+def late_window_ratings(ratings: DataFrame, catalog_items: DataFrame,
+                        delay_days: int = 1, window_seconds: int = 30 * DAY_SECONDS,
+                        block_size: int = OFFSET_BLOCK) -> DataFrame:
+    """Per 30-day window: catalog ratings, and how many of them a final-mode
+    stream would drop as late.
+
+    A rating is late when its window had already closed on arrival: the
+    window end is at or before the watermark, the greatest date seen at lower
+    offsets of its partition minus ``delay_days``. This is the finest
+    trigger granularity (one message per micro-batch), so it bounds what any
+    trigger interval drops; it guides the choice of the watermark delay.
+    """
+    rows = with_newest_seen(
+        ratings.select("partition", "offset", "rated_at", "item_id")
+        .join(catalog_items, "item_id", "left_semi"), block_size)
+    start = F.col("day") * DAY_SECONDS - F.pmod(F.col("day") * DAY_SECONDS, F.lit(window_seconds))
+    watermark = (F.col("seen") - delay_days) * DAY_SECONDS
+    late = F.coalesce((start + window_seconds) <= watermark, F.lit(False))
+    per_window = rows.groupBy(start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("ratings"),
+        F.count(F.when(late, 1)).alias("late_ratings"))
+    return per_window.withColumn("late_share", F.col("late_ratings") / F.col("ratings"))

@@ -220,6 +220,30 @@ def alert_feed_parse(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.parse_alerts(read_table(spark, folder, ANOMALY_FEED)).drop("text")
 
 
+def alert_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts on the alert topic matched with the anomalies the ratings topic
+    gives for the preset of each window length (1, 7 and 30 days)."""
+    use_utc(spark)
+    parsed = alerts.parse_alerts(read_table(spark, folder, ANOMALY_FEED))
+    ratings = parsed_ratings(spark, folder)
+    catalog = title_catalog(spark, folder)
+    daily = ru.daily_item_totals(ratings)
+    recomputed = None
+    for preset in ru.PRESETS:
+        found = ru.rating_anomalies(ratings, catalog, preset, daily).select(
+            "window_start", F.lit(preset.window_days).alias("window_days"), "title",
+            "rating_count", "rating_mean")
+        recomputed = found if recomputed is None else recomputed.unionByName(found)
+    return alerts.reconcile_alerts(parsed, recomputed)
+
+
+def late_rating_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per 30-day window, the catalog ratings a final-mode stream would drop
+    as late, reading the topic in offset order."""
+    return topic_audit.late_window_ratings(parsed_ratings(spark, folder),
+                                           cat.catalog_items(title_catalog(spark, folder)))
+
+
 def alert_feed_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct alerts per title and window length."""
     use_utc(spark)

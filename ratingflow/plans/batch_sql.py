@@ -358,3 +358,50 @@ SELECT * FROM rollup_store s
 WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.window_start = s.window_start
                   AND f.movie_id = s.movie_id)
 UNION ALL SELECT * FROM fresh"""
+
+STORED_ROLLUP_CHECKS_SQL = """SELECT 'null_value' AS rule, count(*) FILTER (
+         WHERE window_start IS NULL OR movie_id IS NULL OR title IS NULL OR rating_count IS NULL
+            OR rating_sum IS NULL OR unique_rating_count IS NULL) AS violations FROM rollup_store
+UNION ALL
+SELECT 'long_title', count(*) FILTER (WHERE length(title) > 128) FROM rollup_store
+UNION ALL
+SELECT 'repeated_key', count(*) FROM (SELECT 1 FROM rollup_store GROUP BY window_start, movie_id
+                                      HAVING count(*) > 1)"""
+
+LATE_RATING_IMPACT_SQL = f"""WITH {PARSED}, {CATALOG}, d AS (
+  SELECT "partition", "offset", item_id, CAST(epoch(rated_at) AS BIGINT) // 86400 AS day
+  FROM parsed WHERE rated_at IS NOT NULL
+), s AS (
+  SELECT *, max(day) OVER (PARTITION BY "partition" ORDER BY "offset"
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM d WHERE item_id IN (SELECT item_id FROM catalog)
+)
+SELECT day * 86400 - (day * 86400) % 2592000 AS window_start, count(*) AS ratings,
+       count(*) FILTER (WHERE day * 86400 - (day * 86400) % 2592000 + 2592000 <= (seen - 1) * 86400)
+         AS late_ratings,
+       count(*) FILTER (WHERE day * 86400 - (day * 86400) % 2592000 + 2592000 <= (seen - 1) * 86400)
+         / count(*) AS late_share
+FROM s GROUP BY 1"""
+
+ALERT_FEED_RECONCILIATION_SQL = f"""WITH {_ALERT_PARTS}, feed AS (
+  SELECT DISTINCT window_start, window_days, title, rating_count, rating_mean FROM alerts
+  WHERE window_start IS NOT NULL
+), fresh AS (
+  SELECT DISTINCT window_start, 1 AS window_days, title, rating_count, rating_mean
+  FROM ({RATING_ANOMALIES_DAILY_SQL}) WHERE title IS NOT NULL
+  UNION
+  SELECT window_start, 7, title, rating_count, rating_mean
+  FROM ({RATING_ANOMALIES_WEEKLY_SQL}) WHERE title IS NOT NULL
+  UNION
+  SELECT window_start, 30, title, rating_count, rating_mean
+  FROM ({RATING_ANOMALIES_QUIET_SQL}) WHERE title IS NOT NULL
+)
+SELECT coalesce(f.window_start, r.window_start) AS window_start,
+       coalesce(f.window_days, r.window_days) AS window_days, coalesce(f.title, r.title) AS title,
+       coalesce(f.rating_count, r.rating_count) AS rating_count,
+       coalesce(f.rating_mean, r.rating_mean) AS rating_mean,
+       CASE WHEN f.title IS NOT NULL AND r.title IS NOT NULL THEN 'confirmed'
+            WHEN f.title IS NOT NULL THEN 'feed_only' ELSE 'missing' END AS status
+FROM feed f FULL OUTER JOIN fresh r
+  ON f.window_start = r.window_start AND f.window_days = r.window_days AND f.title = r.title
+ AND f.rating_count = r.rating_count AND f.rating_mean = r.rating_mean"""
