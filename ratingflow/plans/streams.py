@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ratingflow.operators.catalog import scan_catalog
 from ratingflow.operators.ratings import parse_rating_messages
 from ratingflow.operators.rollup import FREQUENT, QUIET, AlertPreset
-from ratingflow.session import new_run_folder, use_utc
+from ratingflow.session import new_run_folder, use_rocksdb_state, use_utc
 from ratingflow.sources.files import stream_rating_folder
 from ratingflow.sources.tables import ANOMALY_FEED, MOVIE_TITLES, RATING_MESSAGES, read_table
 from ratingflow.sources.topic import after_offsets, latest_offsets, message_file_stream
@@ -38,9 +38,17 @@ PROGRESS_SCHEMA = T.StructType([
 def message_stream(spark: SparkSession, folder: str, table: str = RATING_MESSAGES) -> DataFrame:
     """A topic snapshot table of ``folder`` read as a stream."""
     use_utc(spark)
+    use_rocksdb_state(spark)
     return message_file_stream(spark, folder, f"{table}.parquet")
 
 
+def spread(ratings: DataFrame) -> DataFrame:
+    """Spread parsed ratings over the session's cores before a sliding window
+    copies each of them into D windows. A topic snapshot is one file, read by
+    one task; Kafka sources get the same effect from ``minPartitions``."""
+    return ratings.repartition(ratings.sparkSession.sparkContext.defaultParallelism)
+
+
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     return scan_catalog(read_table(spark, folder, MOVIE_TITLES))
 
@@ -93,7 +101,7 @@ def rollup_stream_final(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_stream(spark: SparkSession, folder: str, preset: AlertPreset) -> DataFrame:
     run = new_run_folder(spark, f"alerts-{preset.name}")
-    ratings = parse_rating_messages(message_stream(spark, folder))
+    ratings = spread(parse_rating_messages(message_stream(spark, folder)))
     sink, _ = run_alerts(spark, ratings, _catalog(spark, folder), run, preset)
     return sink.read(spark)
 
@@ -170,6 +178,7 @@ def anomaly_file_stream(spark: SparkSession, landing: str, catalog_folder: str,
     """Stream a landing folder of rating CSV files, one file per micro-batch,
     and publish alerts as their windows close; returns the alerts."""
     use_utc(spark)
+    use_rocksdb_state(spark)
     run = new_run_folder(spark, f"file-alerts-{preset.name}")
     ratings = stream_rating_folder(spark, landing, max_files_per_trigger=1)
     sink, _ = run_alerts(spark, ratings, _catalog(spark, catalog_folder), run, preset)
@@ -180,6 +189,7 @@ def topic_folder_stream(spark: SparkSession, path: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of topic snapshot files (``path`` may be a glob) as a stream."""
     use_utc(spark)
+    use_rocksdb_state(spark)
     return message_file_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
 
 
@@ -219,5 +229,5 @@ def alerts_from_topic_folder(spark: SparkSession, topic_path: str, catalog_folde
     """Drain a topic folder into the alert folder kept under ``run``; calling
     it again with the same ``run`` resumes from the checkpoint."""
     messages = topic_folder_stream(spark, topic_path, max_files_per_trigger)
-    return run_alerts(spark, parse_rating_messages(messages), _catalog(spark, catalog_folder),
-                      run, preset)
+    return run_alerts(spark, spread(parse_rating_messages(messages)),
+                      _catalog(spark, catalog_folder), run, preset)

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -39,14 +40,25 @@ def build_session(master: str = "local[*]", app_name: str = "ratingflow",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.streaming.stateStore.providerClass",
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     )
     for key, value in extra.items():
         builder = builder.config(key.replace("_", "."), value)
     return builder.getOrCreate()
 
 
+def use_rocksdb_state(spark: SparkSession) -> SparkSession:
+    """Keep streaming aggregation state in RocksDB, off the JVM heap.
+
+    Sliding-window alerts hold one state row per window and item, D times the
+    daily totals; on the heap-backed store that runs executors out of memory
+    long before the disk fills. Applies to queries started afterwards; a
+    checkpoint keeps the provider it was created with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
+    return spark
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job tables.
 
