@@ -257,7 +257,7 @@ def stored_rollup_scan(spark: SparkSession, folder: str) -> DataFrame:
     return reports.typed_stored_rollup(_stored(spark, folder))
 
 
-def stored_rollup_checks(spark: SparkSession, folder: str) -> DataFrame:
+def stored_rollup_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How often each table rule is broken in the stored table."""
     return constraints.stored_rollup_violations(_stored(spark, folder))
 

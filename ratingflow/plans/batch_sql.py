@@ -359,7 +359,7 @@ WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.window_start = s.window_start
                   AND f.movie_id = s.movie_id)
 UNION ALL SELECT * FROM fresh"""
 
-STORED_ROLLUP_CHECKS_SQL = """SELECT 'null_value' AS rule, count(*) FILTER (
+STORED_ROLLUP_AUDIT_SQL = """SELECT 'null_value' AS rule, count(*) FILTER (
          WHERE window_start IS NULL OR movie_id IS NULL OR title IS NULL OR rating_count IS NULL
             OR rating_sum IS NULL OR unique_rating_count IS NULL) AS violations FROM rollup_store
 UNION ALL
