@@ -14,6 +14,11 @@ Rows that break the table rules are written to the log too, flagged with a
 reason: they never appear in the table, and a key whose newest totals break a
 rule leaves the table instead of keeping stale totals.
 
+A live job adds a folder every trigger, so :meth:`KeyedRollupTable.compact`
+writes the newest row per key as a snapshot up to the newest batch; reads then
+start from the newest snapshot and only add the batches after it. Compaction
+removes nothing: folders of earlier batches stay until an operator drops them.
+
 For a SQL database, :class:`JdbcRollupTable` writes each batch to a staging
 table and merges it by key with one statement.
 """
@@ -22,6 +27,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +35,8 @@ from ratingflow.operators.constraints import COUNT_COLUMNS, rejection_reason, to
 from ratingflow.schemas import STORED_ROLLUP_KEY
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOTS = "_snapshots"
+SNAPSHOT_COLUMN = "upto"
 
 
 def enrich_rollup(per_window: DataFrame, titles: DataFrame) -> DataFrame:
@@ -61,13 +69,40 @@ class KeyedRollupTable:
         """Every row each micro-batch wrote, with its ``batch_id``."""
         return spark.read.parquet(self.path)
 
-    def _newest(self, spark: SparkSession) -> DataFrame:
+    def newest_snapshot(self, spark: SparkSession) -> int | None:
+        """Batch id the newest snapshot covers, or None before any compaction."""
+        try:
+            snapshots = spark.read.parquet(os.path.join(self.path, SNAPSHOTS))
+        except AnalysisException:
+            return None
+        return snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+
+    def _current(self, spark: SparkSession) -> DataFrame:
+        upto = self.newest_snapshot(spark)
         log = self.log(spark)
-        values = [c for c in log.columns if c not in STORED_ROLLUP_KEY and c != BATCH_COLUMN]
-        newest = log.groupBy(*STORED_ROLLUP_KEY).agg(
-            F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("row"))
+        if upto is None:
+            return log
+        snapshot = spark.read.parquet(
+            os.path.join(self.path, SNAPSHOTS, f"{SNAPSHOT_COLUMN}={upto}"))
+        return snapshot.unionByName(log.where(F.col(BATCH_COLUMN) > upto))
+
+    def _newest(self, spark: SparkSession) -> DataFrame:
+        current = self._current(spark)
+        values = [c for c in current.columns if c not in STORED_ROLLUP_KEY and c != BATCH_COLUMN]
+        newest = current.groupBy(*STORED_ROLLUP_KEY).agg(
+            F.max_by(F.struct(*values, BATCH_COLUMN), F.col(BATCH_COLUMN)).alias("row"))
         return newest.select(*STORED_ROLLUP_KEY, "row.*")
 
+    def compact(self, spark: SparkSession) -> int:
+        """Snapshot the newest row per key up to the newest written batch and
+        return that batch id. Run it between triggers, or from a separate job;
+        it never changes what :meth:`read` returns."""
+        upto = self.log(spark).agg(F.max(BATCH_COLUMN)).first()[0]
+        rows = self._newest(spark).where(F.col(BATCH_COLUMN) <= upto)
+        target = os.path.join(self.path, SNAPSHOTS, f"{SNAPSHOT_COLUMN}={upto}")
+        rows.write.mode("overwrite").parquet(target)
+        return upto
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table: newest row per key, accepted rows only, in table types."""
         newest = self._newest(spark).where(F.col("reason").isNull())

@@ -119,3 +119,16 @@ def test_engine_runs_both_queries_on_one_stream(spark, scratch, catalog):
     assert {r.value for r in spark.read.parquet(alerts).collect()} == ss.STREAM_ALERTS
     assert sorted(os.listdir(os.path.join(scratch, "checkpoints"))) == ["alerts-frequent",
                                                                       "rollup-early"]
+
+
+def test_compaction_keeps_the_table_and_later_batches_apply(spark, scratch, catalog):
+    run_rollup(spark, scratch, catalog, jobs.EARLY, files=ss.FILES[:3])
+    table = KeyedRollupTable(os.path.join(scratch, "run", "table"))
+    before = as_tuples(table.read(spark).collect())
+    assert table.compact(spark) == 2
+    assert table.newest_snapshot(spark) == 2
+    assert as_tuples(table.read(spark).collect()) == before
+    table, _ = run_rollup(spark, scratch, catalog, jobs.EARLY)
+    assert as_tuples(table.read(spark).collect()) == ss.BATCH_TABLE
+    assert table.compact(spark) == 5
+    assert as_tuples(table.read(spark).collect()) == ss.BATCH_TABLE
