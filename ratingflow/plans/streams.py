@@ -153,13 +153,12 @@ def alert_feed_read(spark: SparkSession, folder: str) -> DataFrame:
     """The alert topic read as a stream from its earliest message, each value
     decoded as text and written to a line sink."""
     run = new_run_folder(spark, "alert-feed")
-    feed = message_stream(spark, folder, ANOMALY_FEED)
-    lines = feed.select(F.col("value").cast("string").alias("value"))
-    query = (lines.writeStream.format("parquet").option("path", os.path.join(run, "lines"))
-             .option("checkpointLocation", os.path.join(run, "checkpoint"))
-             .trigger(availableNow=True).start())
+    lines = os.path.join(run, "lines")
+    query = jobs.start_alert_reader(message_stream(spark, folder, ANOMALY_FEED),
+                                    os.path.join(run, "checkpoint"), lines, "parquet",
+                                    jobs.BOUNDED)
     jobs.await_queries([query], bounded=True)
-    return spark.read.parquet(os.path.join(run, "lines"))
+    return spark.read.parquet(lines)
 
 
 def rollup_file_stream(spark: SparkSession, landing: str, catalog_folder: str,

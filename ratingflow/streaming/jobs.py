@@ -12,6 +12,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingflow.functions.formatting import alert_text
@@ -102,6 +103,22 @@ def start_alerts(ratings: DataFrame, catalog: DataFrame, checkpoint: str,
     return _with_trigger(writer, ALERT_TRIGGER if trigger is None else trigger).start()
 
 
+def start_alert_reader(feed: DataFrame, checkpoint: str, path: str | None = None,
+                       sink_format: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
+    """Show the alert topic as text lines: each message value decoded as
+    UTF-8 (a null value stays null), key, offset and broker time dropped.
+
+    ``sink_format`` is ``parquet`` (keeps null values apart from empty ones),
+    ``text`` (one line per alert) or ``console`` (the terminal, no path).
+    """
+    lines = feed.select(F.col("value").cast("string").alias("value"))
+    writer = (lines.writeStream.queryName("alert_reader").outputMode("append")
+              .format(sink_format).option("checkpointLocation", checkpoint))
+    if path is not None:
+        writer = writer.option("path", path)
+    return _with_trigger(writer, trigger).start()
+
+
 def await_queries(queries: list[StreamingQuery], bounded: bool) -> None:
     """Wait for the job to end.
 

@@ -89,3 +89,24 @@ def test_file_scan_drops_line_one_and_empty_lines(spark):
     published = rt.keyed_rating_messages(lines).orderBy("file_path", "line_no").collect()
     assert [(r.line_no, r.key) for r in published] == [(2, "2024-01-01"), (3, ""),
                                                        (4, "2024-01-01"), (2, "2024-01-03")]
+
+
+def test_catalog_and_rating_files_read_from_disk(spark, scratch):
+    import os
+
+    from ratingflow.sources.files import read_catalog_file, read_rating_folder
+    # Made-up catalog and landing files.
+    catalog_path = os.path.join(scratch, "titles.csv")
+    with open(catalog_path, "w", encoding="utf-8") as handle:
+        handle.write('1,2003,Alpha\n2,2004,"Beta, the ""Sequel"""\n1,2005,Alpha again\n')
+    got = {r.item_id: r.title for r in cat.scan_catalog(read_catalog_file(spark, catalog_path)).collect()}
+    assert got == {1: "Alpha", 2: 'Beta, the "Sequel"'}
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.csv"), "w", encoding="utf-8") as handle:
+        handle.write('date,movie,user,rating\n2024-01-01,1,"u1,5\n2024-01-02, 2 ,u2,4\r\n\n2024-01-03,3\n')
+    with open(os.path.join(landing, "b.csv"), "w", encoding="utf-8") as handle:
+        handle.write("2024-01-09,9,u9,1\n2024-01-04,4,u4,3,extra\n")
+    rows = sorted((r.rated_at.day, r.item_id, r.rating) for r in read_rating_folder(spark, landing).collect())
+    # Quotes have no meaning: "u1 is the user and 5 the rating.
+    assert rows == [(1, 1, 5), (2, 2, 4), (3, 3, None), (4, 4, 3)]

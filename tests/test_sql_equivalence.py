@@ -13,14 +13,6 @@ BATCH = sorted(n[:-4].lower() for n in dir(batch_sql) if n.endswith("_SQL"))
 STREAMS = sorted(n[:-4].lower() for n in dir(streams_sql) if n.endswith("_SQL"))
 
 
-def folders(data_dir):
-    found = [os.path.join(data_dir, "sf0.001")]
-    odd = os.path.join(data_dir, "odd")
-    if os.path.isdir(odd):
-        found.append(odd)
-    return found
-
-
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_dir):
     path = os.path.join(data_dir, request.param)

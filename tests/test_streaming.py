@@ -132,3 +132,19 @@ def test_compaction_keeps_the_table_and_later_batches_apply(spark, scratch, cata
     assert as_tuples(table.read(spark).collect()) == ss.BATCH_TABLE
     assert table.compact(spark) == 5
     assert as_tuples(table.read(spark).collect()) == ss.BATCH_TABLE
+
+
+def test_alert_reader_writes_text_lines(spark, scratch):
+    from tests.helpers import messages
+    feed_dir = os.path.join(scratch, "feed")
+    # Made-up alert texts, one of them missing.
+    messages(spark, ["2024-01-01 00:00:00,2024-01-02 00:00:00,Alpha,2,4.0", None,
+                     "2024-01-18 00:00:00,2024-01-19 00:00:00,Gamma,2,2.0"]).write.parquet(feed_dir)
+    from ratingflow.schemas import TOPIC_MESSAGE
+    feed = spark.readStream.schema(TOPIC_MESSAGE).parquet(feed_dir)
+    out = os.path.join(scratch, "lines")
+    query = jobs.start_alert_reader(feed, os.path.join(scratch, "ck"), out, "text", jobs.BOUNDED)
+    jobs.await_queries([query], bounded=True)
+    lines = sorted(r.value for r in spark.read.text(out).collect())
+    assert lines == ["", "2024-01-01 00:00:00,2024-01-02 00:00:00,Alpha,2,4.0",
+                     "2024-01-18 00:00:00,2024-01-19 00:00:00,Gamma,2,2.0"]
