@@ -94,8 +94,8 @@ def daily_item_totals(ratings: DataFrame) -> DataFrame:
     """Per UTC day and item: rows, sum of ratings and non-null ratings.
 
     These totals add up across days, so any D-day window is the sum of D of
-    them; computing them first means only one row per day and item is copied
-    into the overlapping windows, not every rating.
+    them: sliding windows are computed from one row per day and item, never
+    from the ratings themselves.
     """
     return aggregate_dated(
         ratings, [day_start(F.col("rated_at")).alias("day"), "item_id"],
@@ -208,9 +208,9 @@ def anomaly_preset_comparison(ratings: DataFrame, catalog: DataFrame,
                               presets: tuple[AlertPreset, ...] = PRESETS) -> DataFrame:
     """Alerts each preset raises on the same ratings; every preset gets a row.
 
-    One pass serves all presets: the daily totals are computed once and each
-    is copied into the windows of every preset (1 + 7 + 30 copies for the
-    standard three), tagged with the preset's name.
+    One pass serves all presets: the daily totals are computed once, and the
+    sums of every preset's window length come from the same range-framed
+    window pass over them.
     """
     spark = ratings.sparkSession
     daily = daily_item_totals(catalog_ratings(ratings, catalog))
