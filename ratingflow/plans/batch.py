@@ -41,6 +41,11 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ROLLUP_STORE)
 
 
+def accepted_rollup_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch rollup rows the keyed table accepts, in the table's types."""
+    return _fresh_accepted(spark, folder)
+
+
 def _fresh_accepted(spark: SparkSession, folder: str) -> DataFrame:
     rollup = ru.rating_rollup(parsed_ratings(spark, folder), title_catalog(spark, folder))
     return constraints.to_stored_rows(constraints.accepted_rows(rollup))

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingflow.operators.catalog import scan_catalog
+from ratingflow.operators.merge import merge_preview
 from ratingflow.operators.ratings import parse_rating_messages
 from ratingflow.operators.rollup import FREQUENT, QUIET, AlertPreset
+from ratingflow.plans.batch import accepted_rollup_rows
 from ratingflow.session import new_run_folder, use_rocksdb_state, use_utc
 from ratingflow.sources.files import stream_rating_folder
 from ratingflow.sources.tables import ANOMALY_FEED, MOVIE_TITLES, RATING_MESSAGES, read_table
@@ -93,6 +95,22 @@ def rollup_stream_early(spark: SparkSession, folder: str) -> DataFrame:
     return rollup_stream(spark, folder, jobs.EARLY)
 
 
+def rollup_stream_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Key by key, the keyed table left by the early-mode stream against the
+    batch rollup of the same topic snapshot: ``same``, ``differs``,
+    ``stream_only`` or ``batch_only``, with both rating counts. Anything but
+    ``same`` means a micro-batch was lost, doubled or mis-merged."""
+    preview = merge_preview(rollup_stream(spark, folder, jobs.EARLY),
+                            accepted_rollup_rows(spark, folder))
+    status = (F.when(F.col("change") == "insert", "batch_only")
+              .when(F.col("change") == "keep", "stream_only")
+              .when(F.col("change") == "update", "differs")
+              .otherwise("same"))
+    return preview.select("window_start", "movie_id", status.alias("status"),
+                          F.col("stored_count").alias("stream_count"),
+                          F.col("fresh_count").alias("batch_count"))
+
+
 def rollup_stream_final(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed rollup table after streaming the ratings topic, each window
     written once when closed."""

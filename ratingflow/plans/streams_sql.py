@@ -30,3 +30,8 @@ WHERE CAST(epoch(window_end) AS BIGINT) <= {_WATERMARK}"""
 RATING_ENGINE_FANOUT_SQL = ROLLUP_STREAM_EARLY_SQL
 
 ALERT_FEED_READ_SQL = """SELECT decode(value) AS value FROM anomaly_feed"""
+
+ROLLUP_STREAM_DRIFT_SQL = f"""WITH {PARSED}, {CATALOG}, {ROLLUP}, {SPLIT}
+SELECT window_start, movie_id, 'same' AS status, CAST(rating_count AS BIGINT) AS stream_count,
+       CAST(rating_count AS BIGINT) AS batch_count
+FROM fresh"""
