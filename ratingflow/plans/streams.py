@@ -51,6 +51,13 @@ def spread(ratings: DataFrame) -> DataFrame:
     return ratings.repartition(ratings.sparkSession.sparkContext.defaultParallelism)
 
 
+def state_size(spark: SparkSession) -> int:
+    """State partitions for a run: the session's shuffle partitions, but no
+    more than it has cores, since every state partition is a task per batch."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(configured, spark.sparkContext.defaultParallelism))
+
+
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     return scan_catalog(read_table(spark, folder, MOVIE_TITLES))
 
@@ -67,7 +74,7 @@ def run_rollup(spark: SparkSession, ratings: DataFrame, catalog: DataFrame, run:
     """Drain a rating stream into a new keyed table under ``run``."""
     table = KeyedRollupTable(os.path.join(run, "rollup_table"))
     query = jobs.start_rollup(ratings, catalog, table, os.path.join(run, f"rollup-{mode}"),
-                              mode, jobs.BOUNDED)
+                              mode, jobs.BOUNDED, partitions=state_size(spark))
     jobs.await_queries([query], bounded=True)
     return table, query
 
@@ -77,7 +84,8 @@ def run_alerts(spark: SparkSession, ratings: DataFrame, catalog: DataFrame, run:
     """Drain a rating stream into a new alert folder under ``run``."""
     sink = AlertFolder(os.path.join(run, "alerts"))
     query = jobs.start_alerts(ratings, catalog, os.path.join(run, f"alerts-{preset.name}"),
-                              preset, sink_path=sink.path, trigger=jobs.BOUNDED)
+                              preset, sink_path=sink.path, trigger=jobs.BOUNDED,
+                              partitions=state_size(spark))
     jobs.await_queries([query], bounded=True)
     return sink, query
 
@@ -142,7 +150,8 @@ def rating_engine_fanout(spark: SparkSession, folder: str, mode: str = jobs.EARL
     table = KeyedRollupTable(os.path.join(run, "rollup_table"))
     jobs.run_rating_engine(message_stream(spark, folder), _catalog(spark, folder), table,
                            os.path.join(run, "checkpoints"), mode, preset,
-                           alert_sink_path=os.path.join(run, "alerts"), bounded=True)
+                           alert_sink_path=os.path.join(run, "alerts"), bounded=True,
+                           partitions=state_size(spark))
     return table.read(spark)
 
 
@@ -236,7 +245,7 @@ def rollup_from_topic_folder(spark: SparkSession, topic_path: str, catalog_folde
     table = KeyedRollupTable(os.path.join(run, "rollup_table"))
     query = jobs.start_rollup(parse_rating_messages(messages), _catalog(spark, catalog_folder),
                               table, os.path.join(run, f"rollup-{mode}"), mode, jobs.BOUNDED,
-                              after_write=after_write)
+                              after_write=after_write, partitions=state_size(spark))
     jobs.await_queries([query], bounded=True)
     return table
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +47,28 @@ def _with_trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
 
+@contextmanager
+def state_partitions(spark, partitions: int | None):
+    """Start queries with ``partitions`` shuffle partitions, which is also the
+    number of state store partitions. A checkpoint records the number at its
+    first start and keeps it for good, so size it for the job; the session
+    setting is restored once the query has started."""
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_rollup(ratings: DataFrame, catalog: DataFrame, table, checkpoint: str,
                  mode: str = EARLY, trigger: dict | None = None,
-                 after_write: Callable[[int], None] | None = None) -> StreamingQuery:
+                 after_write: Callable[[int], None] | None = None,
+                 partitions: int | None = None) -> StreamingQuery:
     """Start the 30-day rollup into ``table`` (a keyed table with
     ``write_batch(rows, batch_id)``).
 
@@ -57,7 +77,8 @@ def start_rollup(ratings: DataFrame, catalog: DataFrame, table, checkpoint: str,
     ``final``: a watermark one day behind the newest rating closes windows,
     each window and item is written once, and ratings for closed windows are
     dropped. ``after_write`` runs after a batch is written, before Spark
-    commits it.
+    commits it. ``partitions`` sizes the aggregation state (see
+    :func:`state_partitions`).
     """
     validate(mode, FREQUENT)
     source = with_watermark(ratings) if mode == FINAL else ratings
@@ -73,7 +94,8 @@ def start_rollup(ratings: DataFrame, catalog: DataFrame, table, checkpoint: str,
               .outputMode("update" if mode == EARLY else "append")
               .foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    return _with_trigger(writer, ROLLUP_TRIGGER if trigger is None else trigger).start()
+    with state_partitions(ratings.sparkSession, partitions):
+        return _with_trigger(writer, ROLLUP_TRIGGER if trigger is None else trigger).start()
 
 
 def alert_stream(ratings: DataFrame, catalog: DataFrame,
@@ -88,7 +110,7 @@ def alert_stream(ratings: DataFrame, catalog: DataFrame,
 def start_alerts(ratings: DataFrame, catalog: DataFrame, checkpoint: str,
                  preset: AlertPreset = FREQUENT, sink_path: str | None = None,
                  kafka_servers: str | None = None, kafka_topic: str | None = None,
-                 trigger: dict | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Publish alerts to a Kafka topic (value only, no key), or to a Parquet
     folder when ``sink_path`` is given. Alerts wait for their window to close,
     so each is published once per window."""
@@ -100,7 +122,8 @@ def start_alerts(ratings: DataFrame, catalog: DataFrame, checkpoint: str,
     else:
         writer = (writer.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
                   .option("topic", kafka_topic))
-    return _with_trigger(writer, ALERT_TRIGGER if trigger is None else trigger).start()
+    with state_partitions(ratings.sparkSession, partitions):
+        return _with_trigger(writer, ALERT_TRIGGER if trigger is None else trigger).start()
 
 
 def start_alert_reader(feed: DataFrame, checkpoint: str, path: str | None = None,
@@ -145,7 +168,8 @@ def await_queries(queries: list[StreamingQuery], bounded: bool) -> None:
 def run_rating_engine(messages: DataFrame, catalog: DataFrame, table, checkpoint_root: str,
                       mode: str = EARLY, preset: AlertPreset = FREQUENT,
                       alert_sink_path: str | None = None, kafka_servers: str | None = None,
-                      alert_topic: str | None = None, bounded: bool = False) -> None:
+                      alert_topic: str | None = None, bounded: bool = False,
+                      partitions: int | None = None) -> None:
     """The whole live job: parse the rating stream once and run the rollup
     and the alerts on it, each with its own checkpoint folder per query and
     mode. Returns when the job ends."""
@@ -153,9 +177,9 @@ def run_rating_engine(messages: DataFrame, catalog: DataFrame, table, checkpoint
     ratings = parse_rating_messages(messages)
     trigger = BOUNDED if bounded else None
     rollup = start_rollup(ratings, catalog, table, os.path.join(checkpoint_root, f"rollup-{mode}"),
-                          mode, trigger)
+                          mode, trigger, partitions=partitions)
     alerts = start_alerts(ratings, catalog, os.path.join(checkpoint_root, f"alerts-{preset.name}"),
-                          preset, alert_sink_path, kafka_servers, alert_topic, trigger)
+                          preset, alert_sink_path, kafka_servers, alert_topic, trigger, partitions)
     await_queries([rollup, alerts], bounded)
 
 
