@@ -45,6 +45,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--window-days", type=int, default=1)
     p.add_argument("--min-count", type=int, default=2)
     p.add_argument("--min-mean", type=float, default=2.0)
+    p.add_argument("--state-partitions", type=int, default=None,
+                   help="state store partitions, fixed by the checkpoint at first start")
     return p
 
 
@@ -79,7 +81,8 @@ def main(argv: list[str] | None = None) -> None:
                             starting_offsets=args.starting_offsets)
     catalog = scan_catalog(read_catalog_file(spark, args.catalog))
     jobs.run_rating_engine(messages, catalog, table, args.checkpoint_root, args.mode, preset,
-                           kafka_servers=args.kafka_servers, alert_topic=args.alert_topic)
+                           kafka_servers=args.kafka_servers, alert_topic=args.alert_topic,
+                           partitions=args.state_partitions)
 
 
 if __name__ == "__main__":
