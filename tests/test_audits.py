@@ -95,3 +95,17 @@ def test_upsert_is_idempotent_and_preview_classifies(spark):
                for r in merge.merge_preview(stored, batch).collect()}
     assert preview == {(0, "1"): ("keep", 1, None), (0, "2"): ("update", 2, 5),
                        (0, "3"): ("same", 3, 3), (30, "1"): ("insert", None, 1)}
+
+
+def test_audits_keep_partitions_apart(spark):
+    # Made-up messages in two topic partitions with interleaved dates.
+    first = messages(spark, ["2024-01-05,1,u,5", "2024-01-01,1,u,5", "2024-01-09,1,u,5"],
+                     partition=0, offsets=[0, 1, 5])
+    second = messages(spark, ["2024-01-02,1,u,5", "2024-01-03,1,u,5"], partition=1,
+                      offsets=[10, 11])
+    both = first.unionByName(second)
+    gaps = normalise(topic_audit.offset_gaps(both, block_size=2).collect())
+    assert gaps == normalise([(0, 2, 4, 3)])
+    lateness = sorted(tuple(r) for r in topic_audit.lateness_profile(
+        rt.parse_rating_messages(both), block_size=2).collect())
+    assert lateness == [(0, 0, 2), (0, 4, 1), (1, 0, 2)]
