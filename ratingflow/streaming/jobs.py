@@ -12,13 +12,14 @@ import os
 from collections.abc import Callable
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratingflow.functions.formatting import alert_text
 from ratingflow.operators.joins import broadcast_if_small
 from ratingflow.operators.ratings import parse_rating_messages
+from ratingflow.operators.reports import latest_report
 from ratingflow.operators.rollup import FREQUENT, AlertPreset
 from ratingflow.streaming.aggregates import windowed_anomalies, windowed_rollup, with_watermark
 from ratingflow.streaming.sinks import enrich_rollup
@@ -27,6 +28,8 @@ EARLY = "early"
 FINAL = "final"
 MODES = (EARLY, FINAL)
 ROLLUP_TRIGGER = {"processingTime": "20 seconds"}
+REPORT_TRIGGER = {"processingTime": "10 seconds"}
+REFRESH_COLUMN = "refresh"
 ALERT_TRIGGER: dict = {}
 BOUNDED = {"availableNow": True}
 
@@ -142,6 +145,35 @@ def start_alert_reader(feed: DataFrame, checkpoint: str, path: str | None = None
     return _with_trigger(writer, trigger).start()
 
 
+def start_report_refresh(spark: SparkSession, table, report_path: str, checkpoint: str,
+                         limit: int = 50,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Keep the latest-results report fresh.
+
+    Watches the keyed table's batch folders; every 10 seconds, if the rollup
+    has written new batches, the newest ``limit`` rows are formatted again and
+    written as refresh N under ``report_path`` (a replayed refresh rewrites
+    its own folder). :func:`read_report` returns the newest refresh.
+    """
+    changes = spark.readStream.schema(table.log(spark).schema).parquet(table.path)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        report = latest_report(table.read(batch.sparkSession), limit)
+        target = os.path.join(report_path, f"{REFRESH_COLUMN}={batch_id}")
+        report.write.mode("overwrite").parquet(target)
+
+    writer = (changes.writeStream.queryName("report_refresh").foreachBatch(refresh)
+              .option("checkpointLocation", checkpoint))
+    return _with_trigger(writer, REPORT_TRIGGER if trigger is None else trigger).start()
+
+
+def read_report(spark, report_path: str) -> DataFrame:
+    """The newest refresh of the latest-results report."""
+    refreshes = spark.read.parquet(report_path)
+    newest = refreshes.agg(F.max(REFRESH_COLUMN).alias(REFRESH_COLUMN))
+    return refreshes.join(F.broadcast(newest), REFRESH_COLUMN).drop(REFRESH_COLUMN)
+
+
 def await_queries(queries: list[StreamingQuery], bounded: bool) -> None:
     """Wait for the job to end.
 

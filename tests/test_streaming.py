@@ -148,3 +148,18 @@ def test_alert_reader_writes_text_lines(spark, scratch):
     lines = sorted(r.value for r in spark.read.text(out).collect())
     assert lines == ["", "2024-01-01 00:00:00,2024-01-02 00:00:00,Alpha,2,4.0",
                      "2024-01-18 00:00:00,2024-01-19 00:00:00,Gamma,2,2.0"]
+
+
+def test_report_refresh_follows_the_keyed_table(spark, scratch, catalog):
+    table, _ = run_rollup(spark, scratch, catalog, jobs.EARLY, files=ss.FILES[:2])
+    report_path = os.path.join(scratch, "report")
+    checkpoint = os.path.join(scratch, "report-checkpoint")
+    query = jobs.start_report_refresh(spark, table, report_path, checkpoint, trigger=jobs.BOUNDED)
+    jobs.await_queries([query], bounded=True)
+    first = [r.line for r in jobs.read_report(spark, report_path).orderBy("position").collect()]
+    assert len(first) == 3
+    table, _ = run_rollup(spark, scratch, catalog, jobs.EARLY)
+    query = jobs.start_report_refresh(spark, table, report_path, checkpoint, trigger=jobs.BOUNDED)
+    jobs.await_queries([query], bounded=True)
+    lines = [r.line for r in jobs.read_report(spark, report_path).orderBy("position").collect()]
+    assert lines == ss.REPORT
