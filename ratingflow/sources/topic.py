@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.functions.parsing import date_key
 from ratingflow.schemas import TOPIC_MESSAGE
+from ratingflow.sources.files import read_landing_lines
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str,
@@ -67,3 +69,11 @@ def write_to_topic(messages: DataFrame, servers: str, topic: str,
     if require_all_replicas:
         writer = writer.option("kafka.acks", "all")
     writer.save()
+
+
+def publish_landing_folder(spark: SparkSession, path: str, servers: str, topic: str) -> None:
+    """Publish a landing folder to the ratings topic: every line but each
+    file's first, keyed by its date field, acknowledged by all replicas."""
+    lines = read_landing_lines(spark, path)
+    write_to_topic(lines.select(date_key(F.col("line")).alias("key"),
+                                F.col("line").alias("value")), servers, topic)

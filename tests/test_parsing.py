@@ -110,3 +110,20 @@ def test_catalog_and_rating_files_read_from_disk(spark, scratch):
     rows = sorted((r.rated_at.day, r.item_id, r.rating) for r in read_rating_folder(spark, landing).collect())
     # Quotes have no meaning: "u1 is the user and 5 the rating.
     assert rows == [(1, 1, 5), (2, 2, 4), (3, 3, None), (4, 4, 3)]
+
+
+def test_landing_lines_drop_each_files_first_line(spark, scratch):
+    import os
+
+    from ratingflow.sources.files import read_landing_lines
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up landing files: a header, a file without one, odd lines kept as they are.
+    with open(os.path.join(landing, "a.csv"), "w", encoding="utf-8") as handle:
+        handle.write("date,movie,user,rating\n2024-01-01,1,u1,5\n\nnot a rating\n")
+    with open(os.path.join(landing, "b.csv"), "w", encoding="utf-8") as handle:
+        handle.write("2024-01-09,9,u9,1\n2024-01-04,4,u4,3\n")
+    rows = read_landing_lines(spark, landing).orderBy("file_path", "position").collect()
+    assert [(os.path.basename(r.file_path), r.line) for r in rows] == [
+        ("a.csv", "2024-01-01,1,u1,5"), ("a.csv", ""), ("a.csv", "not a rating"),
+        ("b.csv", "2024-01-04,4,u4,3")]
