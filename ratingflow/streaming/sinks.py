@@ -30,11 +30,23 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratingflow.operators.constraints import COUNT_COLUMNS, rejection_reason, to_stored_rows
 from ratingflow.schemas import STORED_ROLLUP_KEY
 
 BATCH_COLUMN = "batch_id"
+# Columns of every micro-batch written to the keyed table's log.
+LOG_SCHEMA = T.StructType([
+    T.StructField("window_start", T.LongType()),
+    T.StructField("movie_id", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("rating_count", T.LongType()),
+    T.StructField("rating_sum", T.LongType()),
+    T.StructField("unique_rating_count", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField(BATCH_COLUMN, T.IntegerType()),
+])
 SNAPSHOTS = "_snapshots"
 SNAPSHOT_COLUMN = "upto"
 
@@ -66,8 +78,12 @@ class KeyedRollupTable:
         rows.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
     def log(self, spark: SparkSession) -> DataFrame:
-        """Every row each micro-batch wrote, with its ``batch_id``."""
-        return spark.read.parquet(self.path)
+        """Every row each micro-batch wrote, with its ``batch_id``; empty
+        before the first batch is written."""
+        try:
+            return spark.read.schema(LOG_SCHEMA).parquet(self.path)
+        except AnalysisException:
+            return spark.createDataFrame([], LOG_SCHEMA)
 
     def newest_snapshot(self, spark: SparkSession) -> int | None:
         """Batch id the newest snapshot covers, or None before any compaction."""
