@@ -45,6 +45,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--window-days", type=int, default=1)
     p.add_argument("--min-count", type=int, default=2)
     p.add_argument("--min-mean", type=float, default=2.0)
+    p.add_argument("--spark-ui", action="store_true", help="serve Spark's web UI")
     p.add_argument("--state-partitions", type=int, default=None,
                    help="state store partitions, fixed by the checkpoint at first start")
     return p
@@ -68,7 +69,8 @@ def settings(argv: list[str] | None = None) -> tuple[argparse.Namespace, AlertPr
 
 def main(argv: list[str] | None = None) -> None:
     args, preset = settings(argv)
-    spark = SparkSession.builder.appName("ratingflow").getOrCreate()
+    spark = (SparkSession.builder.appName("ratingflow")
+             .config("spark.ui.enabled", str(args.spark_ui).lower()).getOrCreate())
     use_utc(spark)
     use_rocksdb_state(spark)
     if args.jdbc_url:

@@ -264,13 +264,18 @@ def window_rating_totals(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def item_lifetime_summary(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per catalog item over all input: ratings, mean, first and last day."""
-    per_item = dated_ratings(ratings).groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("ratings"),
-        F.avg("rating").alias("rating_mean"),
+    """Per catalog item over all input: ratings, mean, first and last day.
+
+    Undated rows are left out by conditional aggregates rather than a filter
+    on the raw rows, so each line's date is parsed once.
+    """
+    dated = F.col("rated_at").isNotNull()
+    per_item = ratings.groupBy("item_id").agg(
+        F.count(F.when(dated, 1)).alias("ratings"),
+        F.avg(F.when(dated, F.col("rating"))).alias("rating_mean"),
         F.to_date(F.min("rated_at")).alias("first_day"),
         F.to_date(F.max("rated_at")).alias("last_day"),
-    )
+    ).where(F.col("ratings") > 0)
     return with_catalog(per_item, catalog, ("title", "release_year")).select(
         "item_id", "title", "release_year", "ratings", "rating_mean", "first_day", "last_day")
 

@@ -163,3 +163,9 @@ def test_report_refresh_follows_the_keyed_table(spark, scratch, catalog):
     jobs.await_queries([query], bounded=True)
     lines = [r.line for r in jobs.read_report(spark, report_path).orderBy("position").collect()]
     assert lines == ss.REPORT
+
+
+def test_an_empty_topic_leaves_an_empty_table(spark, scratch, catalog):
+    table = KeyedRollupTable(os.path.join(scratch, "never-written"))
+    assert table.read(spark).count() == 0
+    assert table.log(spark).columns[-1] == "batch_id"
