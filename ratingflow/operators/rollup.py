@@ -111,43 +111,41 @@ def _mean(total: str, count: str):
 
 def sliding_sums(daily: DataFrame, days_list: tuple[int, ...]) -> DataFrame:
     """Sums of the daily totals over D-day windows starting at every UTC day,
-    for each D in ``days_list``, one row per item and window start that any
-    of the windows could hold a rating for.
-
-    Rather than copying each daily total into D windows, the candidate starts
-    are derived per item from its runs of rated days (days closer than the
-    longest window belong to one run; a run from day a to day b can start
-    windows from a - D + 1 to b), and each D-day sum is a window function with
-    a range frame of D days over the item's days. The work is proportional to
-    items times active days whatever D is, and one item's rows never exceed
-    the number of days, however many ratings it has.
+    for each D in ``days_list``, one row per item and window start whose
+    window holds at least one rated day of the item (for the longest D).
+
+    Rather than copying each daily total into D windows, every rated day d of
+    an item adds the window starts from d - D + 1 (or just after the item's
+    previous rated day, if later) up to d; together they are exactly the
+    starts whose window holds a rated day, each once. Day d's own totals ride
+    on its own start, and each D-day sum is a window function with a range
+    frame of D days. One pass over the daily totals, partitioned by item: the
+    work is proportional to items times active days whatever D is, and an
+    item's rows never exceed the number of days, however many ratings it has.
     """
     longest = max(days_list)
-    # Co-locate each item's days once; run detection, the candidate grid and
-    # the range windows all reuse this partitioning.
+    back = (longest - 1) * DAY_SECONDS
+    # Co-locate each item's days once; both window steps reuse it.
     daily = daily.repartition("item_id")
     by_day = Window.partitionBy("item_id").orderBy("day")
-    runs = daily.select("item_id", "day", F.lag("day").over(by_day).alias("previous"))
-    breaks = (F.col("previous").isNull()
-              | (F.col("day") - F.col("previous") > longest * DAY_SECONDS)).cast("int")
-    runs = runs.select("item_id", "day", F.sum(breaks).over(
-        by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("run"))
-    spans = runs.groupBy("item_id", "run").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    starts = spans.select("item_id", F.explode(F.sequence(
-        F.col("first") - (longest - 1) * DAY_SECONDS, F.col("last"), F.lit(DAY_SECONDS))).alias("day"))
+    earliest = F.col("day") - back
+    first_start = F.greatest(earliest, F.coalesce(F.lag("day").over(by_day) + DAY_SECONDS, earliest))
+    spans = daily.select("item_id", "day", "rows", "rating_total", "rated",
+                         first_start.alias("first_start"))
+    starts = spans.select("item_id", "day", "rows", "rating_total", "rated", F.explode(
+        F.sequence(F.col("first_start"), F.col("day"), F.lit(DAY_SECONDS))).alias("start"))
+    own = F.col("start") == F.col("day")
     zero = F.lit(0).cast("long")
-    candidates = starts.select("item_id", "day", zero.alias("rows"), zero.alias("rating_total"),
-                               zero.alias("rated"))
-    grid = candidates.unionByName(daily.select("item_id", "day", "rows", "rating_total", "rated"))
-    grid = grid.groupBy("item_id", "day").agg(*[F.sum(c).alias(c) for c in
-                                                ("rows", "rating_total", "rated")])
+    grid = starts.select("item_id", "start", *[F.when(own, F.col(c)).otherwise(zero).alias(c)
+                                               for c in ("rows", "rating_total", "rated")])
+    by_start = Window.partitionBy("item_id").orderBy("start")
     sums = []
     for days in days_list:
-        frame = by_day.rangeBetween(0, (days - 1) * DAY_SECONDS)
+        frame = by_start.rangeBetween(0, (days - 1) * DAY_SECONDS)
         sums += [F.sum("rows").over(frame).alias(f"rows_{days}"),
                  F.sum("rating_total").over(frame).alias(f"total_{days}"),
                  F.sum("rated").over(frame).alias(f"rated_{days}")]
-    return grid.select("item_id", F.col("day").alias("start"), *sums)
+    return grid.select("item_id", "start", *sums)
 
 
 def sliding_stats_from_daily(daily: DataFrame, days: int) -> DataFrame:
@@ -204,14 +202,12 @@ def anomaly_counts_per_item(anomalies: DataFrame) -> DataFrame:
     ).select("item_id", "title", "alert_windows", "first_window", "last_window")
 
 
-def anomaly_preset_comparison(ratings: DataFrame, catalog: DataFrame,
-                              presets: tuple[AlertPreset, ...] = PRESETS) -> DataFrame:
-    """Alerts each preset raises on the same ratings; every preset gets a row.
-
-    One pass serves all presets: the daily totals are computed once, and the
-    sums of every preset's window length come from the same range-framed
-    window pass over them.
-    """
+def preset_anomalies(ratings: DataFrame, catalog: DataFrame,
+                     presets: tuple[AlertPreset, ...] = PRESETS) -> DataFrame:
+    """The anomalies of several presets from one pass over the ratings: the
+    daily totals are computed once, and the sums of every preset's window
+    length come from the same range-framed window pass over them. Rows carry
+    the preset's name and window length; only catalog items count."""
     spark = ratings.sparkSession
     daily = daily_item_totals(catalog_ratings(ratings, catalog))
     lengths = tuple(sorted({p.window_days for p in presets}))
@@ -222,17 +218,31 @@ def anomaly_preset_comparison(ratings: DataFrame, catalog: DataFrame,
                  F.col(f"total_{p.window_days}").alias("rating_total"),
                  F.col(f"rated_{p.window_days}").alias("rated"))
         for p in presets])).alias("w")).select("item_id", "start", "w.*")
-    windows = per_preset.where(F.col("rating_count") > 0)
     settings = spark.createDataFrame(
         [(p.name, p.window_days, p.min_count, float(p.min_mean)) for p in presets],
         "preset string, window_days int, min_count int, min_mean double")
-    hits = windows.join(F.broadcast(settings), "preset").where(
-        (F.col("rating_count") >= F.col("min_count"))
+    hits = per_preset.join(F.broadcast(settings), "preset").where(
+        (F.col("rating_count") > 0)
+        & (F.col("rating_count") >= F.col("min_count"))
         & (_mean("rating_total", "rated") >= F.col("min_mean")))
-    summaries = hits.groupBy("preset").agg(
+    return hits.select(
+        "preset", "window_days",
+        as_timestamp(F.col("start")).alias("window_start"),
+        as_timestamp(F.col("start") + F.col("window_days") * DAY_SECONDS).alias("window_end"),
+        "item_id", "rating_count", _mean("rating_total", "rated").alias("rating_mean"))
+
+
+def anomaly_preset_comparison(ratings: DataFrame, catalog: DataFrame,
+                              presets: tuple[AlertPreset, ...] = PRESETS) -> DataFrame:
+    """Alerts each preset raises on the same ratings; every preset gets a row."""
+    spark = ratings.sparkSession
+    summaries = preset_anomalies(ratings, catalog, presets).groupBy("preset").agg(
         F.count(F.lit(1)).alias("anomalies"),
         F.countDistinct("item_id").alias("items"),
         F.max("rating_count").alias("max_rating_count"))
+    settings = spark.createDataFrame(
+        [(p.name, p.window_days, p.min_count, float(p.min_mean)) for p in presets],
+        "preset string, window_days int, min_count int, min_mean double")
     return settings.join(F.broadcast(summaries), "preset", "left").select(
         "preset", "window_days", "min_count", "min_mean",
         F.coalesce("anomalies", F.lit(0)).alias("anomalies"),

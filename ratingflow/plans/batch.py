@@ -230,15 +230,10 @@ def alert_feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     gives for the preset of each window length (1, 7 and 30 days)."""
     use_utc(spark)
     parsed = alerts.parse_alerts(read_table(spark, folder, ANOMALY_FEED))
-    ratings = parsed_ratings(spark, folder)
     catalog = title_catalog(spark, folder)
-    daily = ru.daily_item_totals(ratings)
-    recomputed = None
-    for preset in ru.PRESETS:
-        found = ru.rating_anomalies(ratings, catalog, preset, daily).select(
-            "window_start", F.lit(preset.window_days).alias("window_days"), "title",
-            "rating_count", "rating_mean")
-        recomputed = found if recomputed is None else recomputed.unionByName(found)
+    found = ru.preset_anomalies(parsed_ratings(spark, folder), catalog)
+    recomputed = cat.with_catalog(found, catalog, ("title",)).select(
+        "window_start", "window_days", "title", "rating_count", "rating_mean")
     return alerts.reconcile_alerts(parsed, recomputed)
 
 
