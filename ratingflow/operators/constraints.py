@@ -57,18 +57,20 @@ def to_stored_rows(rollup: DataFrame) -> DataFrame:
 def stored_rollup_violations(stored: DataFrame) -> DataFrame:
     """How often each table rule is broken in a stored rollup table, one row
     per rule: ``null_value`` rows, ``long_title`` rows and ``repeated_key``
-    keys stored more than once."""
+    keys stored more than once. One pass: per key, then over the keys."""
     nulls = None
     for name in stored.columns:
         miss = F.col(name).isNull()
         nulls = miss if nulls is None else (nulls | miss)
-    rows = stored.agg(
+    per_key = stored.groupBy("window_start", "movie_id").agg(
+        F.count(F.lit(1)).alias("copies"),
         F.count(F.when(nulls, 1)).alias("null_value"),
         F.count(F.when(F.char_length("title") > MAX_TITLE_CHARS, 1)).alias("long_title"))
-    per_key = stored.groupBy("window_start", "movie_id").agg(F.count(F.lit(1)).alias("copies"))
-    keys = per_key.agg(F.count(F.when(F.col("copies") > 1, 1)).alias("repeated_key"))
-    return (rows.select(F.lit("null_value").alias("rule"), F.col("null_value").alias("violations"))
-            .unionByName(rows.select(F.lit("long_title").alias("rule"),
-                                     F.col("long_title").alias("violations")))
-            .unionByName(keys.select(F.lit("repeated_key").alias("rule"),
-                                     F.col("repeated_key").alias("violations"))))
+    totals = per_key.agg(
+        F.coalesce(F.sum("null_value"), F.lit(0)).alias("null_value"),
+        F.coalesce(F.sum("long_title"), F.lit(0)).alias("long_title"),
+        F.count(F.when(F.col("copies") > 1, 1)).alias("repeated_key"))
+    rules = ["null_value", "long_title", "repeated_key"]
+    return totals.select(F.explode(F.array(*[
+        F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("violations"))
+        for r in rules])).alias("r")).select("r.rule", "r.violations")

@@ -27,20 +27,26 @@ def offset_gaps(messages: DataFrame, block_size: int = OFFSET_BLOCK) -> DataFram
     """Maximal runs of absent offsets between the least and greatest offset
     of each partition: first and last missing offset and how many."""
     offsets = messages.select("partition", "offset", _block("offset", block_size).alias("block"))
-    in_block = Window.partitionBy("partition", "block").orderBy("offset")
-    with_next = offsets.withColumn("next_offset", F.lead("offset").over(in_block))
+    in_block = Window.partitionBy("partition", "block")
+    ordered = in_block.orderBy("offset")
+    # One windowed pass gives each offset its successor within the block and
+    # the block's first offset; everything below derives from it.
+    steps = offsets.select(
+        "partition", "block", "offset",
+        F.lead("offset").over(ordered).alias("next_offset"),
+        F.min("offset").over(in_block).alias("block_first"))
     # The last offset of a block continues at the first offset of the next
-    # non-empty block; the block summary is one row per block.
-    blocks = offsets.groupBy("partition", "block").agg(F.min("offset").alias("block_first"))
+    # non-empty block; the block summary has one row per block.
     later = Window.partitionBy("partition").orderBy("block")
-    blocks = blocks.select("partition", "block",
-                           F.lead("block_first").over(later).alias("following_first"))
-    tails = (with_next.where(F.col("next_offset").isNull())
+    blocks = (steps.where(F.col("offset") == F.col("block_first"))
+              .select("partition", "block",
+                      F.lead("block_first").over(later).alias("following_first")))
+    tails = (steps.where(F.col("next_offset").isNull())
              .join(blocks, ["partition", "block"])
              .select("partition", "offset", F.col("following_first").alias("next_offset")))
-    steps = with_next.where(F.col("next_offset").isNotNull()).select(
-        "partition", "offset", "next_offset").unionByName(tails)
-    gaps = steps.where(F.col("next_offset") - F.col("offset") > 1)
+    inner = steps.where(F.col("next_offset").isNotNull()).select(
+        "partition", "offset", "next_offset")
+    gaps = inner.unionByName(tails).where(F.col("next_offset") - F.col("offset") > 1)
     return gaps.select(
         "partition",
         (F.col("offset") + 1).alias("first_missing"),
@@ -69,17 +75,21 @@ def with_newest_seen(ratings: DataFrame, block_size: int = OFFSET_BLOCK) -> Data
     dated = ratings.where(F.col("rated_at").isNotNull()).select(
         "*", _block("offset", block_size).alias("block"),
         F.floor(F.unix_seconds("rated_at") / F.lit(DAY_SECONDS)).cast("long").alias("day"))
-    earlier_in_block = (Window.partitionBy("partition", "block").orderBy("offset")
-                        .rowsBetween(Window.unboundedPreceding, -1))
-    rows = dated.withColumn("seen_in_block", F.max("day").over(earlier_in_block))
-    blocks = dated.groupBy("partition", "block").agg(F.max("day").alias("block_max"))
+    ordered = Window.partitionBy("partition", "block").orderBy("offset")
+    # One windowed pass: the newest day up to each row of its block. The row
+    # before gives "seen in block", and the block summary takes its maximum,
+    # so both read the same shuffled rows (Spark reuses that exchange).
+    running = dated.select("*", F.max("day").over(
+        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running"))
+    rows = running.select("*", F.lag("running").over(ordered).alias("seen_in_block"))
     earlier_blocks = (Window.partitionBy("partition").orderBy("block")
                       .rowsBetween(Window.unboundedPreceding, -1))
-    blocks = blocks.select("partition", "block",
-                           F.max("block_max").over(earlier_blocks).alias("seen_before"))
+    blocks = (running.groupBy("partition", "block").agg(F.max("running").alias("block_max"))
+              .select("partition", "block",
+                      F.max("block_max").over(earlier_blocks).alias("seen_before")))
     joined = rows.join(blocks, ["partition", "block"])
     return joined.withColumn("seen", F.greatest("seen_in_block", "seen_before")).drop(
-        "block", "seen_in_block", "seen_before")
+        "block", "seen_in_block", "seen_before", "running")
 
 
 def lateness_profile(ratings: DataFrame, block_size: int = OFFSET_BLOCK) -> DataFrame:
