@@ -169,3 +169,13 @@ def test_an_empty_topic_leaves_an_empty_table(spark, scratch, catalog):
     table = KeyedRollupTable(os.path.join(scratch, "never-written"))
     assert table.read(spark).count() == 0
     assert table.log(spark).columns[-1] == "batch_id"
+
+
+def test_jdbc_merge_replaces_rows_by_window_and_id():
+    from ratingflow.streaming.sinks import JdbcRollupTable
+    statement = JdbcRollupTable("jdbc:test", "movie_ratings", {}).merge_statement()
+    assert statement.startswith("MERGE INTO movie_ratings t USING movie_ratings_staging s ")
+    assert "ON t.window_start = s.window_start AND t.movie_id = s.movie_id" in statement
+    assert "WHEN MATCHED THEN UPDATE SET title = s.title, rating_count = s.rating_count" in statement
+    assert statement.endswith("VALUES (s.window_start, s.movie_id, s.title, s.rating_count, "
+                              "s.rating_sum, s.unique_rating_count)")
