@@ -20,13 +20,17 @@ OFFSET_BLOCK = 1 << 20
 
 
 def _block(offset: str, block_size: int):
-    return F.floor(F.col(offset) / F.lit(block_size)).cast("long")
+    # Never null (offsets always are present); a non-null key leaves the
+    # optimizer no null filter to infer, so both uses of a windowed pass stay
+    # identical and Spark shuffles the rows once.
+    return F.coalesce(F.floor(F.col(offset) / F.lit(block_size)).cast("long"), F.lit(-1).cast("long"))
 
 
 def offset_gaps(messages: DataFrame, block_size: int = OFFSET_BLOCK) -> DataFrame:
     """Maximal runs of absent offsets between the least and greatest offset
     of each partition: first and last missing offset and how many."""
-    offsets = messages.select("partition", "offset", _block("offset", block_size).alias("block"))
+    offsets = messages.select(F.coalesce(F.col("partition"), F.lit(-1)).alias("partition"),
+                              "offset", _block("offset", block_size).alias("block"))
     in_block = Window.partitionBy("partition", "block")
     ordered = in_block.orderBy("offset")
     # One windowed pass gives each offset its successor within the block and
@@ -73,7 +77,9 @@ def with_newest_seen(ratings: DataFrame, block_size: int = OFFSET_BLOCK) -> Data
     the greatest day at lower offsets of the same partition, null for the
     first dated row. Undated rows are ignored, also as earlier rows."""
     dated = ratings.where(F.col("rated_at").isNotNull()).select(
-        "*", _block("offset", block_size).alias("block"),
+        *[c for c in ratings.columns if c != "partition"],
+        F.coalesce(F.col("partition"), F.lit(-1)).alias("partition"),
+        _block("offset", block_size).alias("block"),
         F.floor(F.unix_seconds("rated_at") / F.lit(DAY_SECONDS)).cast("long").alias("day"))
     ordered = Window.partitionBy("partition", "block").orderBy("offset")
     # One windowed pass: the newest day up to each row of its block. The row
