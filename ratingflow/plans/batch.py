@@ -46,6 +46,13 @@ def accepted_rollup_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _fresh_accepted(spark, folder)
 
 
+def accepted_file_rollup_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rollup back-filled from the landing files, rows the keyed table
+    accepts, in the table's types."""
+    rollup = ru.rating_rollup(_file_ratings(spark, folder), title_catalog(spark, folder))
+    return constraints.to_stored_rows(constraints.accepted_rows(rollup))
+
+
 def _fresh_accepted(spark: SparkSession, folder: str) -> DataFrame:
     rollup = ru.rating_rollup(parsed_ratings(spark, folder), title_catalog(spark, folder))
     return constraints.to_stored_rows(constraints.accepted_rows(rollup))

@@ -103,13 +103,12 @@ def rollup_stream_early(spark: SparkSession, folder: str) -> DataFrame:
     return rollup_stream(spark, folder, jobs.EARLY)
 
 
-def rollup_stream_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Key by key, the keyed table left by the early-mode stream against the
-    batch rollup of the same topic snapshot: ``same``, ``differs``,
-    ``stream_only`` or ``batch_only``, with both rating counts. Anything but
-    ``same`` means a micro-batch was lost, doubled or mis-merged."""
-    preview = merge_preview(rollup_stream(spark, folder, jobs.EARLY),
-                            accepted_rollup_rows(spark, folder))
+def table_drift(streamed: DataFrame, batch_rows: DataFrame) -> DataFrame:
+    """Key by key, a keyed table left by a stream against the batch result:
+    ``same``, ``differs``, ``stream_only`` or ``batch_only``, with both
+    rating counts. Anything but ``same`` means a micro-batch was lost,
+    doubled or mis-merged."""
+    preview = merge_preview(streamed, batch_rows)
     status = (F.when(F.col("change") == "insert", "batch_only")
               .when(F.col("change") == "keep", "stream_only")
               .when(F.col("change") == "update", "differs")
@@ -119,6 +118,12 @@ def rollup_stream_drift(spark: SparkSession, folder: str) -> DataFrame:
                           F.col("fresh_count").alias("batch_count"))
 
 
+def rollup_stream_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The early-mode stream's keyed table against the batch rollup of the
+    same topic snapshot, key by key (see :func:`table_drift`)."""
+    return table_drift(rollup_stream(spark, folder, jobs.EARLY), accepted_rollup_rows(spark, folder))
+
+
 def rollup_stream_final(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed rollup table after streaming the ratings topic, each window
     written once when closed."""
