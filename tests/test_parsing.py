@@ -134,7 +134,8 @@ def test_starting_at_the_latest_offsets_skips_what_is_already_there(spark):
     # Made-up messages: two partitions present at start, then new arrivals.
     present = messages(spark, ["2024-01-01,1,u,5", "2024-01-02,1,u,4"], partition=0).unionByName(
         messages(spark, ["2024-01-03,2,u,3"], partition=1))
-    later = present.unionByName(messages(spark, ["2024-01-04,1,u,2"], partition=0, offsets=[2])) \\
-        .unionByName(messages(spark, ["2024-01-05,3,u,1"], partition=2))
+    later = (present
+             .unionByName(messages(spark, ["2024-01-04,1,u,2"], partition=0, offsets=[2]))
+             .unionByName(messages(spark, ["2024-01-05,3,u,1"], partition=2)))
     kept = after_offsets(later, latest_offsets(present)).collect()
     assert sorted((r.partition, r.offset) for r in kept) == [(0, 2), (2, 0)]
