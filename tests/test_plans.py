@@ -52,3 +52,14 @@ def test_no_job_uses_python_evaluation(spark, folder):
                  "offset_gap_report", "alert_feed_parse", "latest_results_report"):
         text = plan(getattr(batch, name)(spark, folder))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
+
+
+@pytest.mark.parametrize("name", ["sliding_rating_stats", "anomaly_preset_comparison",
+                                  "alert_feed_reconciliation", "rating_lateness_profile",
+                                  "late_rating_impact", "offset_gap_report"])
+def test_the_topic_is_scanned_once(spark, folder, name):
+    frame = getattr(batch, name)(spark, folder)
+    frame.collect()
+    text = frame._jdf.queryExecution().executedPlan().toString()
+    final = text[:text.index("== Initial Plan ==")] if "== Initial Plan ==" in text else text
+    assert final.count("rating_messages.parquet") == 1
