@@ -20,6 +20,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, LOWER)
 
 
+def word_count(text: Column) -> Column:
+    """Number of runs of anything but ASCII white space; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+
+
 def row_key(doc_id: Column, text: Column) -> Column:
     """A never-null binary key of a document: equal only for rows that repeat
     both id and text, so that repeated or missing ids don't mix up texts."""

@@ -14,7 +14,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm.common import WHITE_SPACE, let, lower_ascii, row_key
+from ratingflow.llm.common import WHITE_SPACE, let, lower_ascii, row_key, stage
 from ratingflow.operators.joins import broadcast_if_small
 from ratingflow.session import new_run_folder
 
@@ -84,10 +84,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4
     spark = docs.sparkSession
     key = row_key(F.col("doc_id"), F.col("text"))
     lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
-    keys = docs.select(
-        key.alias("row"),
-        F.transform(lines, line_key).alias("keys"),
-    )
+    keys = stage(docs.select(key.alias("row"), F.transform(lines, line_key).alias("keys")), "line-keys")
     folder = new_run_folder(spark, "line-runs")
     batch = F.pmod(F.xxhash64("row"), F.lit(batches)).cast("int")
     (

@@ -7,11 +7,11 @@ tables. Every job covers its whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm import line_dedup, quality, simhash, warc
-from ratingflow.llm.common import in_fold
+from ratingflow.llm import decontaminate, language, line_dedup, mixing, ngrams, pii, quality, rules, simhash, warc
+from ratingflow.llm.common import in_fold, stage, word_count
 from ratingflow.sources.tables import read_table
 
 
@@ -51,3 +51,73 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
         "payload_digest",
         F.col("type").alias("record_type"),
         number("warc-refers-to").alias("refers_to"))
+
+
+#: Target weights of the training mixture: by domain, by language within a domain;
+#: sources of a language weigh the same.
+MIXTURE = {
+    ("crawl",): 0.4, ("curated",): 0.6,
+    **{(domain, lang): weight for domain in ("crawl", "curated")
+       for lang, weight in (("en", 0.55), ("de", 0.15), ("fr", 0.15), ("es", 0.15))},
+}
+CRAWLED = ("src0",)
+
+
+def mix_documents(docs: DataFrame, n_words: Column) -> DataFrame:
+    """``docs`` mixed to the weights of MIXTURE; a token is a word."""
+    domain = F.when(F.col("source").isin(*CRAWLED), "crawl").otherwise("curated")
+    return mixing.mix_to_weights(
+        docs, {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}, MIXTURE, n_words, max_epochs=4, seed=1)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of the training mixture and how often each is read."""
+    docs = read_table(spark, folder, "documents")
+    counted = stage(docs.select("doc_id", "lang", "source", word_count(F.col("text")).alias("n_words")), "word-counts")
+    return mix_documents(counted, F.col("n_words"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the quality rules keep, with the counts behind it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return rules.judge_texts(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = in_fold(F.col("doc_id"), 4, 2)
+    model = language.learn_languages(docs.where(~held_out), language.read_pieces())
+    return language.identify_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and places."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.learn_personal_data(docs))
+    listed = lambda name: F.array_join(F.transform(
+        name, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, pii.KINDS),
+        F.sha2(listed("strict").cast("binary"), 256).alias("base_sha256"), listed("found").alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    finder = decontaminate.build_finder(docs, read_table(spark, folder, "benchmark"))
+    return decontaminate.find_passages(docs, finder)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a model of nine tenths of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = in_fold(F.col("doc_id"), 10, 0)
+    scored = ngrams.score_texts(docs, ~held_out, in_fold(F.col("doc_id"), 10, 1))
+    doc_id = F.when(F.col("doc_id") != "", F.col("doc_id")).cast("long")
+    return scored.select(
+        doc_id.alias("doc_id"), in_fold(doc_id, 10, 0).alias("held_out"),
+        "n_tokens", "n_known", "train_tokens", "base_score", "score")
