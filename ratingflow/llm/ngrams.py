@@ -173,10 +173,8 @@ def score_texts(docs: DataFrame, learn: Column, held_out: Column) -> DataFrame:
     blocks = stage(_blocks(docs.select("doc_id", "text", learn.alias("learn"), (learn & held_out).alias("tuning"))), "token-blocks")
     size = blocks.agg(F.sum("train_tokens").alias("n"), F.count("*").alias("blocks")).first()
     n, ranges = size.n or 0, max(1, size.blocks or 0)
-    # One block per batch: a block is all that a task needs to hold.
-    one_by_one = blocks.repartition(ranges, "block") if ranges > 1 else blocks
     answers = stage(
-        _requests(one_by_one, ranges).groupBy("kind", "part")
+        _requests(blocks, ranges).groupBy("kind", "part")
         .applyInPandas(_answer, "block long, kind int, part int, known long, totals binary"), "token-counts")
     distinct = answers.where("kind = 0").agg(F.sum("known")).first()[0] or 0
 
