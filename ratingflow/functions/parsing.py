@@ -81,8 +81,3 @@ def unquote_title(text: Column, doubled_quote: str = '""') -> Column:
     wrapped = (F.length(text) >= 2) & text.startswith('"') & text.endswith('"')
     inner = F.substring(text, F.lit(2), F.length(text) - 2)
     return F.when(wrapped, F.replace(inner, F.lit(doubled_quote), F.lit('"'))).otherwise(text)
-
-
-def epoch_seconds(ts: Column) -> Column:
-    """Epoch seconds of a timestamp."""
-    return F.unix_seconds(ts)

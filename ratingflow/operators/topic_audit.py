@@ -120,8 +120,8 @@ def late_window_ratings(ratings: DataFrame, catalog_items: DataFrame,
     trigger interval drops; it guides the choice of the watermark delay.
     """
     rows = with_newest_seen(
-        ratings.select("partition", "offset", "rated_at", "item_id")
-        .join(catalog_items, "item_id", "left_semi"), block_size)
+        ratings.select("partition", "offset", "rated_at", "item_id"), block_size
+    ).join(catalog_items, "item_id", "left_semi")
     start = F.col("day") * DAY_SECONDS - F.pmod(F.col("day") * DAY_SECONDS, F.lit(window_seconds))
     watermark = (F.col("seen") - delay_days) * DAY_SECONDS
     late = F.coalesce((start + window_seconds) <= watermark, F.lit(False))

@@ -374,14 +374,14 @@ LATE_RATING_IMPACT_SQL = f"""WITH {PARSED}, {CATALOG}, d AS (
 ), s AS (
   SELECT *, max(day) OVER (PARTITION BY "partition" ORDER BY "offset"
                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
-  FROM d WHERE item_id IN (SELECT item_id FROM catalog)
+  FROM d
 )
 SELECT day * 86400 - (day * 86400) % 2592000 AS window_start, count(*) AS ratings,
        count(*) FILTER (WHERE day * 86400 - (day * 86400) % 2592000 + 2592000 <= (seen - 1) * 86400)
          AS late_ratings,
        count(*) FILTER (WHERE day * 86400 - (day * 86400) % 2592000 + 2592000 <= (seen - 1) * 86400)
          / count(*) AS late_share
-FROM s GROUP BY 1"""
+FROM s WHERE item_id IN (SELECT item_id FROM catalog) GROUP BY 1"""
 
 ALERT_FEED_RECONCILIATION_SQL = f"""WITH {_ALERT_PARTS}, feed AS (
   SELECT DISTINCT window_start, window_days, title, rating_count, rating_mean FROM alerts

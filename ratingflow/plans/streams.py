@@ -20,9 +20,9 @@ from ratingflow.operators.merge import merge_preview
 from ratingflow.operators.ratings import parse_rating_messages
 from ratingflow.operators.rollup import FREQUENT, QUIET, AlertPreset
 from ratingflow.plans.batch import accepted_rollup_rows
-from ratingflow.session import new_run_folder, use_rocksdb_state, use_utc
+from ratingflow.session import existing_paths, keep_all_progress, new_run_folder, use_rocksdb_state, use_utc
 from ratingflow.sources.files import stream_rating_folder
-from ratingflow.sources.tables import ANOMALY_FEED, MOVIE_TITLES, RATING_MESSAGES, read_table
+from ratingflow.sources.tables import ANOMALY_FEED, MOVIE_TITLES, RATING_MESSAGES, read_table, table_path
 from ratingflow.sources.topic import after_offsets, latest_offsets, message_file_stream
 from ratingflow.streaming import jobs
 from ratingflow.streaming.sinks import AlertFolder, KeyedRollupTable
@@ -41,21 +41,9 @@ def message_stream(spark: SparkSession, folder: str, table: str = RATING_MESSAGE
     """A topic snapshot table of ``folder`` read as a stream."""
     use_utc(spark)
     use_rocksdb_state(spark)
-    return message_file_stream(spark, folder, f"{table}.parquet")
-
-
-def spread(ratings: DataFrame) -> DataFrame:
-    """Spread parsed ratings over the session's cores before a sliding window
-    copies each of them into D windows. A topic snapshot is one file, read by
-    one task; Kafka sources get the same effect from ``minPartitions``."""
-    return ratings.repartition(ratings.sparkSession.sparkContext.defaultParallelism)
-
-
-def state_size(spark: SparkSession) -> int:
-    """State partitions for a run: the session's shuffle partitions, but no
-    more than it has cores, since every state partition is a task per batch."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, spark.sparkContext.defaultParallelism))
+    keep_all_progress(spark)
+    # The pattern matches a table stored as one file and one stored as a folder.
+    return message_file_stream(spark, f"{table_path(folder, table)}*")
 
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +62,7 @@ def run_rollup(spark: SparkSession, ratings: DataFrame, catalog: DataFrame, run:
     """Drain a rating stream into a new keyed table under ``run``."""
     table = KeyedRollupTable(os.path.join(run, "rollup_table"))
     query = jobs.start_rollup(ratings, catalog, table, os.path.join(run, f"rollup-{mode}"),
-                              mode, jobs.BOUNDED, partitions=state_size(spark))
+                              mode, jobs.BOUNDED)
     jobs.await_queries([query], bounded=True)
     return table, query
 
@@ -84,8 +72,7 @@ def run_alerts(spark: SparkSession, ratings: DataFrame, catalog: DataFrame, run:
     """Drain a rating stream into a new alert folder under ``run``."""
     sink = AlertFolder(os.path.join(run, "alerts"))
     query = jobs.start_alerts(ratings, catalog, os.path.join(run, f"alerts-{preset.name}"),
-                              preset, sink_path=sink.path, trigger=jobs.BOUNDED,
-                              partitions=state_size(spark))
+                              preset, sink_path=sink.path, trigger=jobs.BOUNDED)
     jobs.await_queries([query], bounded=True)
     return sink, query
 
@@ -132,7 +119,7 @@ def rollup_stream_final(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_stream(spark: SparkSession, folder: str, preset: AlertPreset) -> DataFrame:
     run = new_run_folder(spark, f"alerts-{preset.name}")
-    ratings = spread(parse_rating_messages(message_stream(spark, folder)))
+    ratings = parse_rating_messages(message_stream(spark, folder))
     sink, _ = run_alerts(spark, ratings, _catalog(spark, folder), run, preset)
     return sink.read(spark)
 
@@ -155,8 +142,7 @@ def rating_engine_fanout(spark: SparkSession, folder: str, mode: str = jobs.EARL
     table = KeyedRollupTable(os.path.join(run, "rollup_table"))
     jobs.run_rating_engine(message_stream(spark, folder), _catalog(spark, folder), table,
                            os.path.join(run, "checkpoints"), mode, preset,
-                           alert_sink_path=os.path.join(run, "alerts"), bounded=True,
-                           partitions=state_size(spark))
+                           alert_sink_path=os.path.join(run, "alerts"), bounded=True)
     return table.read(spark)
 
 
@@ -241,16 +227,16 @@ def rollup_from_topic_folder(spark: SparkSession, topic_path: str, catalog_folde
     messages = topic_folder_stream(spark, topic_path, max_files_per_trigger)
     if starting_offsets == "latest":
         start_path = os.path.join(run, "start_offsets")
-        if not os.path.exists(start_path):
+        if not existing_paths(spark, os.path.join(start_path, "_SUCCESS")):
             present = spark.read.schema(messages.schema).parquet(topic_path)
-            latest_offsets(present).write.parquet(start_path)
+            latest_offsets(present).write.mode("overwrite").parquet(start_path)
         messages = after_offsets(messages, spark.read.parquet(start_path))
     elif starting_offsets != "earliest":
         raise ValueError("starting_offsets is 'earliest' or 'latest'")
     table = KeyedRollupTable(os.path.join(run, "rollup_table"))
     query = jobs.start_rollup(parse_rating_messages(messages), _catalog(spark, catalog_folder),
                               table, os.path.join(run, f"rollup-{mode}"), mode, jobs.BOUNDED,
-                              after_write=after_write, partitions=state_size(spark))
+                              after_write=after_write)
     jobs.await_queries([query], bounded=True)
     return table
 
@@ -261,5 +247,5 @@ def alerts_from_topic_folder(spark: SparkSession, topic_path: str, catalog_folde
     """Drain a topic folder into the alert folder kept under ``run``; calling
     it again with the same ``run`` resumes from the checkpoint."""
     messages = topic_folder_stream(spark, topic_path, max_files_per_trigger)
-    return run_alerts(spark, spread(parse_rating_messages(messages)),
+    return run_alerts(spark, parse_rating_messages(messages),
                       _catalog(spark, catalog_folder), run, preset)

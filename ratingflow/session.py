@@ -64,18 +64,34 @@ def work_root(spark: SparkSession) -> str:
 
     This is the folder the cluster names in ``spark.checkpoint.dir``. Only when
     that setting is missing (a local session) does the library make a private
-    scratch folder and register it as the checkpoint folder.
+    scratch folder and register it as the checkpoint folder. On a cluster such a
+    folder would be spread over the machines' own disks, so there the setting is
+    required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="ratingflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def existing_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, in whatever file system it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [found.getPath().toString() for found in store.globStatus(path) or []]
+
+
+def keep_all_progress(spark: SparkSession) -> None:
+    """Keep the progress report of every micro-batch of a run, not only the last
+    hundred; a report is a few kilobytes on the driver."""
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000000")
+
+
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under :func:`work_root` for one job run."""
     root = work_root(spark)

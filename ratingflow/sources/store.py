@@ -1,4 +1,4 @@
-"""The keyed rollup table in a SQL database, read and written over JDBC."""
+"""The keyed rollup table in a SQL database, read over JDBC."""
 
 from __future__ import annotations
 
@@ -15,10 +15,3 @@ def read_rollup_jdbc(spark: SparkSession, url: str, properties: dict[str, str],
     return spark.read.jdbc(url, table, column="window_start", lowerBound=lower_bound,
                            upperBound=upper_bound, numPartitions=num_partitions,
                            properties=properties)
-
-
-def save_to_jdbc(frame: DataFrame, url: str, properties: dict[str, str],
-                 table: str = ROLLUP_TABLE, mode: str = "append") -> None:
-    """Write a DataFrame to a SQL table over JDBC; executors write their
-    partitions in parallel, each in batches. ``mode`` defaults to append."""
-    frame.write.mode(mode).jdbc(url, table, properties=properties)

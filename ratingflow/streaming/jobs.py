@@ -182,11 +182,11 @@ def await_queries(queries: list[StreamingQuery], bounded: bool) -> None:
     when every query has drained its input.
     """
     try:
-        if bounded:
-            for query in queries:
-                query.awaitTermination()
-        else:
-            queries[0].sparkSession.streams.awaitAnyTermination()
+        while running := [query for query in queries if query.isActive]:
+            if len(running) < len(queries) and (
+                    not bounded or any(query.exception() for query in queries if not query.isActive)):
+                break
+            running[0].awaitTermination(1)
     finally:
         for query in queries:
             if query.isActive:
@@ -210,8 +210,12 @@ def run_rating_engine(messages: DataFrame, catalog: DataFrame, table, checkpoint
     trigger = BOUNDED if bounded else None
     rollup = start_rollup(ratings, catalog, table, os.path.join(checkpoint_root, f"rollup-{mode}"),
                           mode, trigger, partitions=partitions)
-    alerts = start_alerts(ratings, catalog, os.path.join(checkpoint_root, f"alerts-{preset.name}"),
-                          preset, alert_sink_path, kafka_servers, alert_topic, trigger, partitions)
+    try:
+        alerts = start_alerts(ratings, catalog, os.path.join(checkpoint_root, f"alerts-{preset.name}"),
+                              preset, alert_sink_path, kafka_servers, alert_topic, trigger, partitions)
+    except Exception:
+        rollup.stop()
+        raise
     await_queries([rollup, alerts], bounded)
 
 

@@ -25,6 +25,7 @@ table and merges it by key with one statement.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.errors import AnalysisException
@@ -34,6 +35,7 @@ from pyspark.sql import types as T
 
 from ratingflow.operators.constraints import COUNT_COLUMNS, rejection_reason, to_stored_rows
 from ratingflow.schemas import STORED_ROLLUP_KEY
+from ratingflow.session import existing_paths
 
 BATCH_COLUMN = "batch_id"
 # Columns of every micro-batch written to the keyed table's log.
@@ -110,10 +112,16 @@ class KeyedRollupTable:
         return newest.select(*STORED_ROLLUP_KEY, "row.*")
 
     def compact(self, spark: SparkSession) -> int:
-        """Snapshot the newest row per key up to the newest written batch and
-        return that batch id. Run it between triggers, or from a separate job;
-        it never changes what :meth:`read` returns."""
-        upto = self.log(spark).agg(F.max(BATCH_COLUMN)).first()[0]
+        """Snapshot the newest row per key up to the newest batch before which
+        every batch is written completely, and return that batch id (-1, without a
+        snapshot, if there is none). Run it between triggers, or from a separate
+        job; it never changes what :meth:`read` returns."""
+        batches = {path.rpartition("=")[2] for path in existing_paths(spark, self.batch_path("*"))}
+        done = {path.split("=")[-1].split("/")[0] for path in existing_paths(spark, self.batch_path("*") + "/_SUCCESS")}
+        open_from = min(map(int, batches - done), default=math.inf)
+        upto = max((batch for batch in map(int, done) if batch < open_from), default=-1)
+        if upto < 0:
+            return upto
         rows = self._newest(spark).where(F.col(BATCH_COLUMN) <= upto)
         target = os.path.join(self.path, SNAPSHOTS, f"{SNAPSHOT_COLUMN}={upto}")
         rows.write.mode("overwrite").parquet(target)
