@@ -81,7 +81,9 @@ def with_newest_seen(ratings: DataFrame, block_size: int = OFFSET_BLOCK) -> Data
         F.coalesce(F.col("partition"), F.lit(-1)).alias("partition"),
         _block("offset", block_size).alias("block"),
         F.floor(F.unix_seconds("rated_at") / F.lit(DAY_SECONDS)).cast("long").alias("day"))
-    ordered = Window.partitionBy("partition", "block").orderBy("offset")
+    # Further columns break ties, so that both branches below need all of them.
+    further = [c for c in ratings.columns if c not in ("partition", "offset", "rated_at")]
+    ordered = Window.partitionBy("partition", "block").orderBy("offset", *further)
     # One windowed pass: the newest day up to each row of its block. The row
     # before gives "seen in block", and the block summary takes its maximum,
     # so both read the same shuffled rows (Spark reuses that exchange).
@@ -119,8 +121,11 @@ def late_window_ratings(ratings: DataFrame, catalog_items: DataFrame,
     trigger granularity (one message per micro-batch), so it bounds what any
     trigger interval drops; it guides the choice of the watermark delay.
     """
+    # Without nulls in the key, the join adds no filter below, and the topic is
+    # scanned once.
+    item = F.coalesce("item_id", F.lit(-1)).alias("item_id")
     rows = with_newest_seen(
-        ratings.select("partition", "offset", "rated_at", "item_id"), block_size
+        ratings.select("partition", "offset", "rated_at", item), block_size
     ).join(catalog_items, "item_id", "left_semi")
     start = F.col("day") * DAY_SECONDS - F.pmod(F.col("day") * DAY_SECONDS, F.lit(window_seconds))
     watermark = (F.col("seen") - delay_days) * DAY_SECONDS
