@@ -29,7 +29,7 @@ def test_held_out_accuracy_and_odd_texts(spark):
     parts = {"aa": ["the", "ing", "wh", "ed", "on"], "bb": ["sch", "ung", "ein", "ö", "tz"]}  # invented languages
     text = lambda lang: " ".join("".join(rng.choices(parts[lang], k=rng.randint(1, 4))) for _ in range(30))
     rows = [(i, text("aa" if i % 3 else "bb"), "aa" if i % 3 else "bb") for i in range(300)]
-    odd = [(900, None, "aa"), (901, "", "bb"), (902, "12 .. ²", None), (None, "thing " * 60_000, "aa"), (903, "the" * 5000, None)]
+    odd = [(900, None, "aa"), (901, "", "bb"), (902, "12 .. ²", None), (None, "theing onwh " * 30_000, "aa"), (903, "the" * 5000, None)]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
     model = language.learn_languages(docs.where("doc_id < 200"), language.read_pieces())
     found = {row.doc_id: (row.lang_pred, row.score) for row in language.identify_language(docs, model).collect()}
