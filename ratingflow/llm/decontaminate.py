@@ -1,8 +1,10 @@
 """Finding benchmark passages in documents, also where they were reworded.
 
-Benchmark items and stretches of documents are compared in a latent space: TF-IDF
-vectors projected on the main directions of the benchmark's own vectors, found by a
-randomised SVD. Stretches near an item are then compared with it word by word.
+Benchmark items and stretches of documents are compared in latent spaces: TF-IDF
+vectors projected on the main directions of the benchmark's own vectors. Each space
+serves a bounded number of items and has as many directions as these need, so that a
+large benchmark is searched as closely as a small one. Stretches near an item are then
+compared with it word by word.
 """
 
 from collections.abc import Iterator
@@ -17,6 +19,11 @@ from ratingflow.llm.common import keep_batches_small, stage
 
 # Words per block; a stretch is two neighbouring blocks.
 BLOCK_WORDS = 32
+# Items per latent space, and the part of its squared length that each keeps there.
+SPACE_ITEMS = 256
+KEPT = 0.999
+# Words of a document that are projected at a time.
+SLICE_WORDS = 512 * BLOCK_WORDS
 # A-Z in lower case; other ASCII characters but letters and digits part words.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -38,17 +45,61 @@ def common_subsequence(item: list[int], words: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+@dataclass
+class LatentSpace:
+    """Some items in the space of their main directions.
+
+    ``rows`` has each benchmark word's row in ``directions``; the last row, of words
+    that these items don't have, is zero. ``vectors`` are the items' own, of length
+    one, and ``items`` their places in the benchmark.
+    """
+
+    rows: np.ndarray
+    directions: np.ndarray
+    vectors: np.ndarray
+    items: np.ndarray
+
+    def products(self, ids: np.ndarray) -> np.ndarray:
+        """Dot products of a text's stretches (rows) and the items (columns)."""
+        blocks = np.concatenate([
+            np.add.reduceat(self.directions[self.rows[part]], np.arange(0, len(part), BLOCK_WORDS), axis=0)
+            for part in np.split(ids, range(SLICE_WORDS, len(ids), SLICE_WORDS))])
+        return _stretches(blocks) @ self.vectors.T
+
+
+def _stretches(blocks: np.ndarray) -> np.ndarray:
+    return blocks[:-1] + blocks[1:] if len(blocks) > 1 else blocks
+
+
+def latent_space(table: list[tuple[np.ndarray, np.ndarray]], items: np.ndarray, weight: np.ndarray) -> LatentSpace:
+    """The space of the vectors in ``table`` (words and values, of length one), with the
+    fewest main directions that keep nearly all of every vector."""
+    words = np.unique(np.concatenate([ids for ids, _ in table]))
+    matrix = np.zeros((len(table), len(words)))
+    for row, (ids, values) in zip(matrix, table):
+        row[np.searchsorted(words, ids)] = values
+    strengths, sides = np.linalg.eigh(matrix @ matrix.T)
+    strengths, sides = strengths[::-1], sides[:, ::-1]
+    kept = np.cumsum(sides**2 * strengths, axis=1).min(axis=0)
+    rank = min(int(np.searchsorted(np.maximum.accumulate(kept), KEPT)) + 1, len(table))
+    directions = matrix.T @ (sides[:, :rank] / np.sqrt(strengths[:rank]))
+    vectors = matrix @ directions
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = np.full(len(weight) + 1, len(words), np.int32)
+    rows[words] = np.arange(len(words))
+    weighted = np.r_[directions * weight[words, None], np.zeros((1, rank))]
+    return LatentSpace(rows, weighted.astype(np.float32), vectors.astype(np.float32), items)
+
+
 @dataclass
 class PassageFinder:
-    """The benchmark's words with their weighted latent directions and squared weights,
-    and its items: id, words as numbers, words of the answer, and latent vector of
-    length one."""
+    """The benchmark's words with their squared weights, its items (id, words as
+    numbers, words of the answer), and the latent spaces that these are in."""
 
     vocabulary: dict[bytes, int]
-    directions: np.ndarray
     squares: np.ndarray
     items: list[tuple[int, list[int], set[int]]]
-    vectors: np.ndarray
+    spaces: list[LatentSpace]
 
     def find(self, text: bytes | None, least_cosine: float, copied: float, reworded: float) -> dict[int, tuple[float, float]]:
         """Items found in a text: for each its cosine and the share of its words that
@@ -57,25 +108,37 @@ class PassageFinder:
         ids = np.array([get(word, -1) for word in plain_words(text)], np.int64)
         if not len(ids) or not self.items:
             return {}
-        # Row -1, of words that the benchmark doesn't have, is zero.
-        starts = np.arange(0, len(ids), BLOCK_WORDS)
-        blocks = np.add.reduceat(self.directions[ids], starts, axis=0)
-        norms = np.add.reduceat(self.squares[ids], starts)
-        if len(blocks) > 1:
-            blocks, norms = blocks[:-1] + blocks[1:], norms[:-1] + norms[1:]
-        cosines = (blocks @ self.vectors.T) / np.sqrt(norms + 1e-9)[:, None]
+        # The last square, of words that the benchmark doesn't have, is zero.
+        norms = np.sqrt(_stretches(np.add.reduceat(self.squares[ids], np.arange(0, len(ids), BLOCK_WORDS))) + 1e-9)
+        near = {}
+        for space in self.spaces:
+            cosines = space.products(ids) / norms[:, None]
+            for at, i in zip(*np.nonzero(cosines >= least_cosine)):
+                near.setdefault(int(space.items[i]), []).append((int(at), float(cosines[at, i])))
         found = {}
-        for at, i in zip(*np.nonzero(cosines >= least_cosine)):
+        for i, places in near.items():
             item_id, item, answer = self.items[i]
-            margin = max(BLOCK_WORDS, len(item))
-            stretch = ids[max(0, at * BLOCK_WORDS - margin):(at + 2) * BLOCK_WORDS + margin].tolist()
-            share = common_subsequence(item, stretch) / len(item)
-            if share >= copied or share >= reworded and answer and answer <= set(stretch):
-                cosine = float(cosines[at, i])
-                found[item_id] = max(found.get(item_id, (0.0, 0.0)), (share, cosine))
+            for first, last, cosine in _neighbours(places, len(item) // (4 * BLOCK_WORDS)):
+                margin = max(BLOCK_WORDS, len(item))
+                stretch = ids[max(0, first * BLOCK_WORDS - margin):(last + 2) * BLOCK_WORDS + margin].tolist()
+                share = common_subsequence(item, stretch) / len(item)
+                if share >= copied or share >= reworded and answer and answer <= set(stretch):
+                    found[item_id] = max(found.get(item_id, (0.0, 0.0)), (share, cosine))
         return {item_id: (cosine, share) for item_id, (share, cosine) in found.items()}
 
 
+def _neighbours(places: list[tuple[int, float]], reach: int) -> Iterator[tuple[int, int, float]]:
+    """First and last of the places within ``reach`` blocks, and their best cosine: a
+    long item, near many stretches in a row, is compared with them together."""
+    own = []
+    for place in sorted(places):
+        if own and place[0] > own[0][0] + reach:
+            yield own[0][0], own[-1][0], max(cosine for _, cosine in own)
+            own = []
+        own.append(place)
+    yield own[0][0], own[-1][0], max(cosine for _, cosine in own)
+
+
 def document_frequencies(docs: DataFrame, words: list[bytes]) -> tuple[np.ndarray, int]:
     """In how many of ``docs`` each of ``words`` is, and how many rows there are."""
     place = {word: i for i, word in enumerate(words)}
@@ -98,34 +161,7 @@ def document_frequencies(docs: DataFrame, words: list[bytes]) -> tuple[np.ndarra
     return found[:-1], int(found[-1])
 
 
-def main_directions(passages: DataFrame, n_words: int, rank: int, rounds: int = 2, seed: int = 0) -> np.ndarray:
-    """The main ``rank`` directions (a column each) of the rows of a sparse matrix.
-
-    ``passages`` has a row's column numbers in ``words`` and its values in
-    ``weights``. A random block of vectors is multiplied by the matrix and back a few
-    times: tasks add up their rows' parts, and the driver sums these one by one into
-    the block (``n_words`` x ``rank``), which is all it holds.
-    """
-    block = np.linalg.qr(np.random.default_rng(seed).standard_normal((n_words, min(rank, n_words))))[0]
-    for _ in range(rounds + 1):
-        def multiply(batches: Iterator[pd.DataFrame], block: np.ndarray = block) -> Iterator[pd.DataFrame]:
-            total = {}
-            for batch in batches:
-                for words, weights in zip(batch["words"], batch["weights"]):
-                    along = weights @ block[words]
-                    for word, weight in zip(words, weights):
-                        total[word] = total.get(word, 0) + weight * along
-            yield pd.DataFrame({"word": list(total), "part": list(total.values())}, columns=["word", "part"]).astype({"word": "int32"})
-
-        sums = passages.mapInPandas(multiply, "word int, part array<double>")
-        product = np.zeros_like(block)
-        for row in sums.toLocalIterator():
-            product[row.word] += row.part
-        block = np.linalg.qr(product)[0]
-    return block
-
-
-def build_finder(docs: DataFrame, benchmark: DataFrame, rank: int = 128) -> PassageFinder:
+def build_finder(docs: DataFrame, benchmark: DataFrame) -> PassageFinder:
     """Prepare the search for ``benchmark`` (``item_id``, ``text`` and, if there is
     one, ``answer``), with word weights from all of ``docs``.
 
@@ -140,24 +176,23 @@ def build_finder(docs: DataFrame, benchmark: DataFrame, rank: int = 128) -> Pass
     items = [item for item in items if item[1]]
     words = sorted({word for _, text, answer in items for word in text + answer})
     if not items:
-        return PassageFinder({}, np.zeros((1, 1), np.float32), np.zeros(1), [], np.zeros((0, 1), np.float32))
+        return PassageFinder({}, np.zeros(1), [], [])
     place = {word: i for i, word in enumerate(words)}
     found, n_docs = document_frequencies(docs, words)
     weight = np.log((n_docs + 1) / (found + 1)) + 0.01
-    table = []
-    for _, text, _ in items:
-        ids, counts = np.unique([place[word] for word in text], return_counts=True)
-        values = counts * weight[ids]
-        table.append((ids.tolist(), (values / np.linalg.norm(values)).tolist()))
-    passages = docs.sparkSession.createDataFrame(table, "words array<int>, weights array<double>")
-    directions = main_directions(passages, len(words), min(rank, len(items)))
-    vectors = np.array([np.array(values) @ directions[ids] for ids, values in table])
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
-    weighted = np.r_[directions * weight[:, None], np.zeros((1, directions.shape[1]))]
+    table, owners = [], []
+    for i, (_, text, _) in enumerate(items):
+        for passage in [[place[word] for word in text]]:
+            ids, counts = np.unique(passage, return_counts=True)
+            values = counts * weight[ids]
+            table.append((ids, values / np.linalg.norm(values)))
+            owners.append(i)
+    spaces = [
+        latent_space(table[at:at + SPACE_ITEMS], np.array(owners[at:at + SPACE_ITEMS]), weight)
+        for at in range(0, len(table), SPACE_ITEMS)]
     return PassageFinder(
-        place, weighted.astype(np.float32), np.r_[weight**2, 0],
-        [(item_id, [place[w] for w in text], {place[w] for w in answer}) for item_id, text, answer in items],
-        vectors.astype(np.float32))
+        place, np.r_[weight**2, 0],
+        [(item_id, [place[w] for w in text], {place[w] for w in answer}) for item_id, text, answer in items], spaces)
 
 
 def find_passages(docs: DataFrame, finder: PassageFinder, least_cosine: float = 0.4,

@@ -35,3 +35,15 @@ def test_copied_and_reworded_passages_are_found(spark):
     assert {(row.doc_id, row.item_id) for row in found} == expected
     assert d.find_passages(table, d.build_finder(table, benchmark.limit(0))).collect() == []
     assert d.find_passages(table.limit(0), d.build_finder(table.limit(0), benchmark)).collect() == []
+
+
+def test_every_copy_is_found_with_a_large_benchmark(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("aeioubcdfgklmnprst", k=rng.randint(3, 8))) for _ in range(5000)]
+    prose = lambda n: " ".join(rng.choices(words, k=n))
+    items = [(i, prose(rng.randint(20, 59))) for i in range(1200)]
+    docs = [(i, f"{prose(rng.randint(0, 90))} {text} {prose(80)}") for i, text in items]
+    docs += [(2000 + i, prose(300)) for i in range(100)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = d.find_passages(table, d.build_finder(table, spark.createDataFrame(items, "item_id long, text string"))).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(i, i) for i, _ in items}
