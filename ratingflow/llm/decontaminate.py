@@ -166,8 +166,9 @@ def build_finder(docs: DataFrame, benchmark: DataFrame) -> PassageFinder:
     one, ``answer``), with word weights from all of ``docs``.
 
     Without an answer column, an item's last sentence is its answer. Items without
-    words or id are left out; of rows with the same id all are searched. The benchmark
-    is held by every task: it is meant to be small beside the corpus.
+    words or id are left out; of rows with the same id all are searched. Items longer
+    than a stretch are looked up by several passages. The benchmark is held by every
+    task: it is meant to be small beside the corpus.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.regexp_extract("text", r"([^.!?]+)[.!?\s]*$", 1)
     rows = benchmark.where("item_id is not null and text is not null").select(
@@ -182,7 +183,7 @@ def build_finder(docs: DataFrame, benchmark: DataFrame) -> PassageFinder:
     weight = np.log((n_docs + 1) / (found + 1)) + 0.01
     table, owners = [], []
     for i, (_, text, _) in enumerate(items):
-        for passage in [[place[word] for word in text]]:
+        for passage in np.array_split([place[word] for word in text], -(-len(text) // (2 * BLOCK_WORDS))):
             ids, counts = np.unique(passage, return_counts=True)
             values = counts * weight[ids]
             table.append((ids, values / np.linalg.norm(values)))

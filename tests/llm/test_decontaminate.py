@@ -47,3 +47,17 @@ def test_every_copy_is_found_with_a_large_benchmark(spark):
     table = spark.createDataFrame(docs, "doc_id long, text string")
     found = d.find_passages(table, d.build_finder(table, spark.createDataFrame(items, "item_id long, text string"))).collect()
     assert {(row.doc_id, row.item_id) for row in found} == {(i, i) for i, _ in items}
+
+
+def test_long_items_are_found_whole(spark):
+    rng = random.Random(10)
+    words = ["".join(rng.choices("aeioubcdfgklmnprst", k=rng.randint(3, 8))) for _ in range(5000)]
+    prose = lambda n: rng.choices(words, k=n)
+    items = [(i, prose(n)) for i, n in enumerate([65, 300, 600, 1200, 1200, 5000] * 4)]
+    docs = [(i, prose(rng.randint(0, 90)) + text + prose(80)) for i, text in items]
+    docs += [(100 + i, prose(50) + text[:len(text) // 2] + prose(50)) for i, text in items]  # half is not enough
+    table = spark.createDataFrame([(i, " ".join(text)) for i, text in docs], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(text), "not there") for i, text in items], "item_id long, text string, answer string")
+    found = d.find_passages(table, d.build_finder(table, benchmark)).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == {(i, i) for i, _ in items}
+    assert all(row.matched == 1 for row in found)
