@@ -122,11 +122,11 @@ def _variants(rows: DataFrame, width: int) -> DataFrame:
 def _compare(batches: Iterator[pa.RecordBatch], max_bits: int, last: bool) -> Iterator[pa.RecordBatch]:
     """Links within each run of equal keys of a sorted partition.
 
-    Longer runs than MAX_RUN are handed on unpaired (``b`` null) to be refined.
-    Only the current run is held.
+    Longer runs than MAX_RUN are handed on unpaired (``b`` null) to be refined, each
+    as a whole, also where it spans batches. Only the current run is held.
     """
     held = [np.empty(0, np.int64)] * 3
-    spilling = None
+    spilling = []  # the last key handed on, whose run may go on
     for batch in batches:
         rows = [np.concatenate([old, batch[name].to_numpy()]) for old, name in zip(held, ("fingerprint", "free", "key"))]
         keys = rows[2]
@@ -134,23 +134,22 @@ def _compare(batches: Iterator[pa.RecordBatch], max_bits: int, last: bool) -> It
             continue
         cut = int(np.searchsorted(keys, keys[-1]))  # the last run may go on
         if len(keys) - cut > MAX_RUN and not last:
-            spilling = keys[-1]
+            spilling.append(keys[-1])
             cut = len(keys)
         held = [x[cut:] for x in rows]
         yield from _links([x[:cut] for x in rows], max_bits, last, spilling)
+        spilling = spilling[-1:]
     yield from _links(held, max_bits, last, spilling)
 
 
-def _links(rows: list[np.ndarray], max_bits: int, last: bool, spilling: int | None) -> Iterator[pa.RecordBatch]:
+def _links(rows: list[np.ndarray], max_bits: int, last: bool, spilling: list[int]) -> Iterator[pa.RecordBatch]:
     prints, free, keys = rows
     if not len(keys):
         return
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     sizes = np.diff(np.r_[starts, len(keys)])
     if not last:
-        long = np.repeat(sizes > MAX_RUN, sizes)
-        if spilling is not None:
-            long |= keys == spilling
+        long = np.repeat(sizes > MAX_RUN, sizes) | np.isin(keys, spilling)
         if long.any():
             yield _table(prints[long], None, free[long], keys[long])
             prints, keys = prints[~long], keys[~long]

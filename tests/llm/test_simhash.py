@@ -1,6 +1,7 @@
 import random
 import re
 
+import pyarrow as pa
 import xxhash
 
 from ratingflow.llm import simhash as sh
@@ -70,6 +71,19 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert found() == all_links(prints)
 
 
+def test_long_runs_are_refined_whole_across_batches(monkeypatch):
+    monkeypatch.setattr(sh, "MAX_RUN", 3)
+    runs = {1: 2, 2: 6, 3: 5, 4: 3, 5: 9, 6: 4, 7: 1}
+    keys = [key for key, size in runs.items() for _ in range(size)]
+    columns = [pa.array(x, pa.int64()) for x in (range(len(keys)), [-1] * len(keys), keys)]
+    table = pa.RecordBatch.from_arrays(columns, names=["fingerprint", "free", "key"])
+    for size in range(1, len(keys) + 1):
+        batches = (table.slice(at, size) for at in range(0, len(keys), size))
+        found = [row for batch in sh._compare(batches, 3, False) for row in batch.to_pylist()]
+        handed_on = sorted(row["a"] for row in found if row["b"] is None)
+        assert handed_on == [i for i, key in enumerate(keys) if runs[key] > 3]
+
+
 def test_groups_and_survivors(spark):
     base = " ".join(f"w{i}" for i in range(400))
     rows = [(i, text, "x") for i, text in enumerate(TEXTS)]
