@@ -1,9 +1,10 @@
 """Text quality by compression.
 
 Two zstandard dictionaries are built, from texts labelled good and bad. A text is
-compressed with either; what it costs more with one than with the other, set
-against its length, tells which it resembles. A logistic curve fitted on other
-labelled texts turns that into a probability.
+compressed with either, in pieces, so that the dictionaries count as much at its end as
+at its start; what it costs more with one than with the other, set against its length,
+tells which it resembles. A logistic curve fitted on other labelled texts turns that
+into a probability.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from ratingflow.llm.common import keep_batches_small
 
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
+PIECE_BYTES = 2048
 
 
 @dataclass
@@ -45,17 +47,26 @@ class QualityModel:
         return _curve(self._with_constant(self.sizes(texts)) @ self.weights)
 
     def sizes(self, texts: list[bytes]) -> np.ndarray:
-        """Per text: the compressed-size difference by length and by total, the
-        total by length, and the logarithm of the length."""
+        """Per text, over all its pieces: the compressed-size difference by length and
+        by total, and the total by length."""
         good, bad = _compressor(self.good), _compressor(self.bad)
-        x = np.array([(len(good.compress(t)), len(bad.compress(t)), len(t) + 20) for t in texts], float).reshape(-1, 3)
+        x = np.zeros((len(texts), 3))
+        for row, text in zip(x, texts):
+            pieces = _pieces(text)
+            row[:] = sum(len(good.compress(p)) for p in pieces), sum(len(bad.compress(p)) for p in pieces), len(text) + 20 * len(pieces)
         more, total = x[:, 1] - x[:, 0], x[:, 0] + x[:, 1]
-        return np.c_[more / x[:, 2], more / total, total / x[:, 2], np.log(x[:, 2])]
+        return np.c_[more / x[:, 2], more / total, total / x[:, 2]]
 
     def _with_constant(self, sizes: np.ndarray) -> np.ndarray:
         return np.c_[np.ones(len(sizes)), (sizes - self.centre) / self.scale]
 
 
+def _pieces(text: bytes) -> list[bytes]:
+    """The whole text in pieces of PIECE_BYTES, the last one up to half as long again."""
+    n = max(1, (len(text) + PIECE_BYTES // 2) // PIECE_BYTES)
+    return [text[i * PIECE_BYTES:(i + 1) * PIECE_BYTES if i < n - 1 else None] for i in range(n)]
+
+
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     data = zstandard.ZstdCompressionDict(dictionary)
     data.precompute_compress(level=LEVEL)

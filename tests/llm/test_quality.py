@@ -34,3 +34,13 @@ def test_odd_texts_and_missing_labels(spark):
     scores = [row.score for row in quality.score_quality(docs, model).collect()]
     assert len(scores) == 4 and all(0 <= score <= 1 for score in scores) and scores[0] == scores[1]
     assert quality.score_quality(docs.limit(0), model).collect() == []
+
+
+def test_long_texts_score_like_their_parts():
+    rng = random.Random(3)
+    words = {good: ["".join(rng.choices("aeioubdgklmnprst", k=rng.randint(3, 9))) for _ in range(1500)] for good in (0, 1)}
+    # Invented texts: three in four words are from the list of their own class.
+    text = lambda good, n: " ".join(rng.choice(words[good if rng.random() < 0.75 else 1 - good]) for _ in range(n)).encode()
+    model = quality.fit_quality([(text(good, rng.randint(50, 800) * (1 + good)), good) for _ in range(300) for good in (0, 1)])
+    for n in (1000, 20_000, 400_000):
+        assert model.scores([text(0, n)])[0] < 0.3 and model.scores([text(1, n)])[0] > 0.7
