@@ -26,9 +26,12 @@ STRICT = {
 }
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-LOOSE_NUMBER = re.compile(r"[(+]?[0-9](?:[ ()./‐-―-]{0,3}[0-9]){6,18}")
-LOOSE_ADDRESS = re.compile(
-    r"[A-Za-z0-9._%+-]{1,64} ?(?:\(at\)|\[at\]| at ) ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]| dot ) ?[A-Za-z0-9-]{2,63}){1,4}", re.IGNORECASE)
+DIGIT_GROUPS = re.compile(r"[0-9]+(?:[ ()./‐-―-]{1,3}[0-9]+)*")
+LOOSE_IP = re.compile(
+    r"(?<![0-9])(?=([0-9]{1,3}(?: ?(?:[.,]|\[\.\]|\(\.\)|\(dot\)|\[dot\]|\bdot\b) ?[0-9]{1,3}){3})(?![0-9]))", re.IGNORECASE)
+_AT = re.compile(r" ?(?:\(at\)|\[at\]) ?| at ", re.IGNORECASE)
+_LOOSE_LOCAL = re.compile(r"[A-Za-z0-9._%+-]+$")
+_LOOSE_DOMAIN = re.compile(r"[A-Za-z0-9-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]| dot ) ?[A-Za-z0-9-]{2,63}){1,4}", re.IGNORECASE)
 CUES = re.compile(r"(?:tel|phone|call|mobile|fax|cell|whatsapp|card|visa|credit|mail|contact|write|ip|host)\W{0,3}$", re.IGNORECASE)
 
 Span = tuple[str, int, int]
@@ -75,18 +78,32 @@ def ordered(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def _numbers(text: str) -> Iterator[Span]:
+    """Every run of neighbouring digit groups with as many digits as a card or a phone
+    number has, with a bracket or plus sign before it."""
+    for match in DIGIT_GROUPS.finditer(text):
+        groups = [m.span() for m in re.compile("[0-9]+").finditer(text, *match.span())]
+        for i, (start, _) in enumerate(groups):
+            size, start = 0, start - (text[start - 1:start] in ("(", "+"))
+            for first, end in groups[i:i + 19]:
+                size += end - first
+                if 13 <= size <= 19:
+                    yield "card", start, end
+                if 7 <= size <= 15:
+                    yield "phone", start, end
+
+
 def candidates(text: str) -> list[Span]:
     """Everything that might be personal data; candidates may overlap."""
     found = []
     if re.search("[0-9]", text):
-        for match in LOOSE_NUMBER.finditer(text):
-            digits = _digits(match[0])
-            if 13 <= len(digits) <= 19:
-                found.append(("card", *match.span()))
-            if 7 <= len(digits) <= 15:
-                found.append(("phone", *match.span()))
-    if re.search(r"\bat\b", text, re.IGNORECASE) and re.search(r"\bdot\b|\(at\)|\[at\]", text, re.IGNORECASE):
-        found += [("email", *match.span()) for match in LOOSE_ADDRESS.finditer(text)]
+        found += _numbers(text)
+        found += [("ip", *match.span(1)) for match in LOOSE_IP.finditer(text)]
+    for at in _AT.finditer(text):
+        before = max(0, at.start() - 64)
+        local, domain = _LOOSE_LOCAL.search(text[before:at.start()]), _LOOSE_DOMAIN.match(text, at.end())
+        if local and domain:
+            found.append(("email", before + local.start(), domain.end()))
     return found
 
 
@@ -103,6 +120,7 @@ def features(text: str, span: Span) -> list[float]:
         float(bool(digits) and luhn(digits)), len(set(digits)), float(bool(CUES.search(before))),
         float(before[-1:].isalnum() or before[-1:] in tuple("=\"'/_-.,")), float(after.isalnum() or after in tuple("\"'/_-")),
         float(bool(re.search(r"\b(?:at|dot)\b", own, re.IGNORECASE))), len(own) - len(digits),
+        len(groups[0]) if groups else 0, float(any(len(group) > 3 or int(group) > 255 for group in groups)),
     ]
 
 
@@ -172,28 +190,35 @@ def fit_trees(x: np.ndarray, y: np.ndarray, rounds: int = 40, rate: float = 0.3,
 def examples_of(text: str) -> list[tuple[list[float], int]]:
     """Candidates of a text with whether they are personal data.
 
-    Strict matches are examples for; phone numbers also without their plus sign, as
-    people write them at home. Other candidates are examples against, as are the
-    digits of strict matches in forms that no one writes.
+    Strict matches are examples for, also in other forms that people write: phone
+    numbers as at home and two in a row, addresses spelled out. Other candidates are
+    examples against, as are parts of these forms and the digits of strict matches in
+    forms that no one writes.
     """
     strict, rows = strict_spans(text), []
     for kind, start, end in strict:
-        if kind == "ip":
-            continue
         own = text[start:end]
-        forms = [(own, 1)]
+        forms, pairs = [(own, 1)], []
         if kind == "phone":
             short = re.sub(r"^\+[0-9]{1,3}[ .-]?", "", own)
-            forms = [(own.removeprefix("+"), 1), (short, 1), (short.replace(") ", ")"), 1), ("-".join(re.findall("[0-9]+", short)), 1), (_digits(own), 0)]
+            pairs = [short, "-".join(re.findall("[0-9]+", short))]
+            forms = [(own.removeprefix("+"), 1), (short, 1), (short.replace(") ", ")"), 1), (pairs[1], 1), (_digits(own), 0)]
         elif kind == "card":
             digits = _digits(own)
             forms += [(".".join(re.findall("[0-9]{1,4}", digits)), 1), (digits[:-1] + str((int(digits[-1]) + 1) % 10), 0)]
+        elif kind == "ip":
+            forms = [(own.replace(".", dot), 1) for dot in ("[.]", " dot ", " . ")] + [(own.rpartition(".")[0] + "[.]999", 0)]
         else:
-            forms = [(own.replace("@", " at ").replace(".", " dot "), 1), (own.replace("@", " (at) "), 1)]
+            forms = [(own.replace("@", " at ").replace(".", " dot "), 1), (own.replace("@", " at "), 1), (own.replace("@", " (at) "), 1)]
+        before, after = text[max(0, start - 30):start], text[end:end + 30]
         for form, good in forms:
-            changed = text[max(0, start - 30):start] + form + text[end:end + 30]
-            at = min(30, start)
-            rows += [(features(changed, (kind, at, at + len(form))), good)]
+            at = len(before)
+            rows += [(features(before + form + after, (kind, at, at + len(form))), good)]
+        for form in pairs:
+            twice = f"{before}{form} {form}{after}"
+            for span in candidates(twice):
+                if span[1] < len(before) + 2 * len(form) + 1 and span[2] > len(before):
+                    rows.append((features(twice, span), int(span[0] == kind and twice[span[1]:span[2]] == form)))
     for span in candidates(text):
         if not any(start < span[2] and span[1] < end for _, start, end in strict):
             rows.append((features(text, span), 0))

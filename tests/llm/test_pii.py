@@ -28,3 +28,26 @@ def test_learned_candidates_are_added(spark):
     hidden = {row.doc_id: row.text for row in pii.redact(found).collect()}
     assert hidden[900] == "call me at <phone> today" and hidden[901] is None
     assert pii.find_personal_data(docs.limit(0), pii.learn_personal_data(docs.limit(0))).collect() == []
+
+
+def test_overlapping_candidates_are_proposed():
+    proposed = lambda text: {(kind, text[a:b]) for kind, a, b in pii.candidates(text)}
+    assert {("phone", "555-123-4567"), ("phone", "555-987-6543")} <= proposed("555-123-4567 555-987-6543")
+    assert ("phone", "(415) 555-0100") in proposed("2019 (415) 555-0100")
+    assert ("card", "4111.1111.1111.1111") in proposed("12 4111.1111.1111.1111")
+    assert ("email", "john at example.com") in proposed("write to john at example.com today")
+    assert {("ip", "10[.]0[.]0[.]1"), ("ip", "10 dot 0 dot 0 dot 2")} <= proposed("10[.]0[.]0[.]1 or 10 dot 0 dot 0 dot 2")
+
+
+def test_trees_choose_among_overlapping_candidates():
+    rng = random.Random(2)
+    number = lambda n: "".join(rng.choices("0123456789", k=n))
+    names = ["ann", "john.d", "mary7", "info", "r2d"]
+    rows = [row for i in range(400) for row in pii.examples_of(
+        f"in {number(4)} some {number(rng.randint(3, 12))} then +1 ({rng.randint(200, 999)}) 555-{number(4)} and {rng.choice(names)}@example.com from 10.{i % 256}.0.7 look at home. The end")]
+    model = pii.fit_trees(*(pii.np.array(x, float) for x in zip(*rng.sample(rows, len(rows)))))
+    chosen = lambda text: sorted(text[a:b] for _, a, b in pii.further_spans(text, [], model))
+    assert chosen("call 555-123-4567 555-987-6543 now") == ["555-123-4567", "555-987-6543"]
+    assert chosen("in 2019 (415) 555-0100 was new") == ["(415) 555-0100"]
+    assert chosen("write to john at example.com today") == ["john at example.com"]
+    assert chosen("host 10[.]0[.]0[.]1 is down") == ["10[.]0[.]0[.]1"]
