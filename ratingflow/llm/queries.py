@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm import decontaminate, language, line_dedup, mixing, ngrams, pii, quality, rules, simhash, warc
+from ratingflow.llm import decontaminate, infill, language, line_dedup, mixing, ngrams, pii, quality, rules, simhash, warc
 from ratingflow.llm.common import in_fold, stage, word_count
 from ratingflow.sources.tables import read_table
 
@@ -121,3 +121,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         doc_id.alias("doc_id"), in_fold(doc_id, 10, 0).alias("held_out"),
         "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and
+    of the text put together again from it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return infill.fill_in_middle(docs).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"),
+        digest(infill.restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"))
