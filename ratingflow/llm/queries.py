@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.llm import decontaminate, infill, language, line_dedup, mixing, ngrams, pii, quality, rules, simhash, warc
+from ratingflow.llm import decontaminate, infill, language, line_dedup, mixing, nearest, ngrams, pii, quality, rules, simhash, warc
 from ratingflow.llm.common import in_fold, stage, word_count
 from ratingflow.sources.tables import read_table
 
@@ -132,3 +132,9 @@ def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         digest(F.col("output")).alias("output_sha256"),
         digest(infill.restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, by inner product."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest.top_k(vectors, F.col("vec_id") % 100 == 0, k=10)
