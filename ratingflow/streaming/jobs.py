@@ -20,9 +20,11 @@ from ratingflow.functions.formatting import alert_text
 from ratingflow.operators.joins import broadcast_if_small
 from ratingflow.operators.ratings import parse_rating_messages
 from ratingflow.operators.reports import latest_report
-from ratingflow.operators.rollup import FREQUENT, AlertPreset
-from ratingflow.streaming.aggregates import windowed_anomalies, windowed_rollup, with_watermark
-from ratingflow.streaming.sinks import enrich_rollup
+from ratingflow.operators.rollup import FREQUENT, AlertPreset, threshold_anomalies
+from ratingflow.sources.topic import write_to_topic
+from ratingflow.streaming.aggregates import windowed_rollup, with_watermark
+from ratingflow.streaming.panes import PaneStore, daily_panes
+from ratingflow.streaming.sinks import AlertFolder, enrich_rollup
 
 EARLY = "early"
 FINAL = "final"
@@ -101,30 +103,31 @@ def start_rollup(ratings: DataFrame, catalog: DataFrame, table, checkpoint: str,
         return _with_trigger(writer, ROLLUP_TRIGGER if trigger is None else trigger).start()
 
 
-def alert_stream(ratings: DataFrame, catalog: DataFrame,
-                 preset: AlertPreset = FREQUENT) -> DataFrame:
-    """Alert text (``value``) of each anomaly, once its window has closed."""
-    hits = windowed_anomalies(with_watermark(ratings), preset)
-    titled = hits.join(_titles(catalog), "item_id")
-    return titled.select(alert_text(titled.window_start, titled.window_end, titled.title,
-                                    titled.rating_count, titled.rating_mean).alias("value"))
-
-
 def start_alerts(ratings: DataFrame, catalog: DataFrame, checkpoint: str,
                  preset: AlertPreset = FREQUENT, sink_path: str | None = None,
                  kafka_servers: str | None = None, kafka_topic: str | None = None,
                  trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
-    """Publish alerts to a Kafka topic (value only, no key), or to a Parquet
+    """Publish alerts to a Kafka topic (value only, no key), or to an alert
     folder when ``sink_path`` is given. Alerts wait for their window to close,
-    so each is published once per window."""
-    messages = alert_stream(ratings, catalog, preset)
-    writer = (messages.writeStream.queryName(f"rating_alerts_{preset.name}")
-              .outputMode("append").option("checkpointLocation", checkpoint))
-    if sink_path is not None:
-        writer = writer.format("parquet").option("path", sink_path)
-    else:
-        writer = (writer.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
-                  .option("topic", kafka_topic))
+    so each is published once per window. Daily totals are kept in the
+    checkpoint folder (see :mod:`ratingflow.streaming.panes`)."""
+    titles = _titles(catalog)
+    store = PaneStore(os.path.join(checkpoint, "panes"), preset.window_days)
+
+    def publish(panes: DataFrame, batch_id: int) -> None:
+        closed = store.close_windows(panes, batch_id)
+        if closed is None:
+            return
+        alerts = threshold_anomalies(closed, preset).join(titles, "item_id").select(alert_text(
+            F.col("window_start"), F.col("window_end"), F.col("title"),
+            F.col("rating_count"), F.col("rating_mean")).alias("value"))
+        if sink_path is not None:
+            AlertFolder(sink_path).write_batch(alerts, batch_id)
+        else:
+            write_to_topic(alerts, kafka_servers, kafka_topic)
+
+    writer = (daily_panes(ratings, preset.window_days).writeStream.queryName(f"rating_alerts_{preset.name}")
+              .outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint))
     with state_partitions(ratings.sparkSession, partitions):
         return _with_trigger(writer, ALERT_TRIGGER if trigger is None else trigger).start()
 

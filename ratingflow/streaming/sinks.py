@@ -3,32 +3,21 @@
 The keyed rollup table
 ----------------------
 Each micro-batch of the rollup carries full running totals (early mode) or
-final totals (final mode) for the keys it touches. The table is kept as a log
-of micro-batches under one folder: the rows of batch N go to ``batch_id=N``,
-written with overwrite, so replaying a batch after a failure rewrites the same
-rows instead of adding copies. Reading the table takes, per (window, item),
-the row of the newest batch: an upsert by key. Writes cost O(batch), and no
-row passes through the driver.
+final totals (final mode) for the keys it touches; a
+:class:`~ratingflow.streaming.batchlog.BatchLog` keeps the newest per key.
 
 Rows that break the table rules are written to the log too, flagged with a
 reason: they never appear in the table, and a key whose newest totals break a
 rule leaves the table instead of keeping stale totals.
 
-A live job adds a folder every trigger, so :meth:`KeyedRollupTable.compact`
-writes the newest row per key as a snapshot up to the newest batch; reads then
-start from the newest snapshot and only add the batches after it. Compaction
-removes nothing: folders of earlier batches stay until an operator drops them.
-
 For a SQL database, :class:`JdbcRollupTable` writes each batch to a staging
 table and merges it by key with one statement.
 """
 
 from __future__ import annotations
 
-import math
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,8 +25,8 @@ from pyspark.sql import types as T
 from ratingflow.operators.constraints import COUNT_COLUMNS, rejection_reason, to_stored_rows
 from ratingflow.schemas import STORED_ROLLUP_KEY
 from ratingflow.session import existing_paths
+from ratingflow.streaming.batchlog import BATCH_COLUMN, BatchLog
 
-BATCH_COLUMN = "batch_id"
 # Columns of every micro-batch written to the keyed table's log.
 LOG_SCHEMA = T.StructType([
     T.StructField("window_start", T.LongType()),
@@ -49,8 +38,6 @@ LOG_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
     T.StructField(BATCH_COLUMN, T.IntegerType()),
 ])
-SNAPSHOTS = "_snapshots"
-SNAPSHOT_COLUMN = "upto"
 
 
 def enrich_rollup(per_window: DataFrame, titles: DataFrame) -> DataFrame:
@@ -65,78 +52,22 @@ def enrich_rollup(per_window: DataFrame, titles: DataFrame) -> DataFrame:
         reason.alias("reason"))
 
 
-class KeyedRollupTable:
-    """The keyed rollup table as a batch-versioned Parquet log in ``path``."""
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def batch_path(self, batch_id: int) -> str:
-        return os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}")
+class KeyedRollupTable(BatchLog):
+    """The keyed rollup table in the folder ``path``."""
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch of enriched rows; replaying a batch id
-        replaces what an earlier attempt of that batch wrote."""
-        rows.write.mode("overwrite").parquet(self.batch_path(batch_id))
-
-    def log(self, spark: SparkSession) -> DataFrame:
-        """Every row each micro-batch wrote, with its ``batch_id``; empty
-        before the first batch is written."""
-        try:
-            return spark.read.schema(LOG_SCHEMA).parquet(self.path)
-        except AnalysisException:
-            return spark.createDataFrame([], LOG_SCHEMA)
-
-    def newest_snapshot(self, spark: SparkSession) -> int | None:
-        """Batch id the newest snapshot covers, or None before any compaction."""
-        try:
-            snapshots = spark.read.parquet(os.path.join(self.path, SNAPSHOTS))
-        except AnalysisException:
-            return None
-        return snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
-
-    def _current(self, spark: SparkSession) -> DataFrame:
-        upto = self.newest_snapshot(spark)
-        log = self.log(spark)
-        if upto is None:
-            return log
-        snapshot = spark.read.parquet(
-            os.path.join(self.path, SNAPSHOTS, f"{SNAPSHOT_COLUMN}={upto}"))
-        return snapshot.unionByName(log.where(F.col(BATCH_COLUMN) > upto))
-
-    def _newest(self, spark: SparkSession) -> DataFrame:
-        current = self._current(spark)
-        values = [c for c in current.columns if c not in STORED_ROLLUP_KEY and c != BATCH_COLUMN]
-        newest = current.groupBy(*STORED_ROLLUP_KEY).agg(
-            F.max_by(F.struct(*values, BATCH_COLUMN), F.col(BATCH_COLUMN)).alias("row"))
-        return newest.select(*STORED_ROLLUP_KEY, "row.*")
-
-    def compact(self, spark: SparkSession) -> int:
-        """Snapshot the newest row per key up to the newest batch before which
-        every batch is written completely, and return that batch id (-1, without a
-        snapshot, if there is none). Run it between triggers, or from a separate
-        job; it never changes what :meth:`read` returns."""
-        batches = {path.rpartition("=")[2] for path in existing_paths(spark, self.batch_path("*"))}
-        done = {path.split("=")[-1].split("/")[0] for path in existing_paths(spark, self.batch_path("*") + "/_SUCCESS")}
-        open_from = min(map(int, batches - done), default=math.inf)
-        upto = max((batch for batch in map(int, done) if batch < open_from), default=-1)
-        if upto < 0:
-            return upto
-        rows = self._newest(spark).where(F.col(BATCH_COLUMN) <= upto)
-        target = os.path.join(self.path, SNAPSHOTS, f"{SNAPSHOT_COLUMN}={upto}")
-        rows.write.mode("overwrite").parquet(target)
-        return upto
+    def __init__(self, path: str, snapshot_every: int = 100):
+        super().__init__(path, LOG_SCHEMA, STORED_ROLLUP_KEY, snapshot_every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table: newest row per key, accepted rows only, in table types."""
-        newest = self._newest(spark).where(F.col("reason").isNull())
+        newest = self.newest(spark).where(F.col("reason").isNull())
         return newest.select(
             "window_start", "movie_id", "title",
             *[F.col(c).cast("int").alias(c) for c in COUNT_COLUMNS])
 
     def rejected(self, spark: SparkSession) -> DataFrame:
         """Keys whose newest totals break a table rule, with the reason."""
-        return self._newest(spark).where(F.col("reason").isNotNull())
+        return self.newest(spark).where(F.col("reason").isNotNull())
 
 
 class JdbcRollupTable:
@@ -184,11 +115,17 @@ class JdbcRollupTable:
 
 
 class AlertFolder:
-    """The alert topic as a folder of Parquet files written by the streaming
-    file sink, which records committed files so each alert lands once."""
+    """The alert topic as a folder. Each micro-batch writes its alerts with overwrite, so
+    that an alert lands once also if the batch is replayed."""
 
     def __init__(self, path: str):
         self.path = path
 
+    def write_batch(self, alerts: DataFrame, batch_id: int) -> None:
+        alerts.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH_COLUMN}={batch_id}"))
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        """All alerts as text (``value``); none before the first windows close."""
+        if not existing_paths(spark, os.path.join(self.path, f"{BATCH_COLUMN}=*")):
+            return spark.createDataFrame([], "value string")
+        return spark.read.schema(f"value string, {BATCH_COLUMN} int").parquet(self.path).select("value")
