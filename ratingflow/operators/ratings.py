@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.functions.parsing import (
@@ -87,3 +87,23 @@ def keyed_rating_messages(lines: DataFrame) -> DataFrame:
     body = lines.where(F.col("line_no") > 1)
     return body.select("file_path", "line_no", date_key(F.col("line")).alias("key"),
                        F.col("line").alias("value"))
+
+
+# Lines of a file that are numbered together.
+NUMBERED_TOGETHER = 100_000
+
+
+def with_offsets(lines: DataFrame) -> DataFrame:
+    """``lines`` (``file_path``, ``line_no``) with a gapless ``offset`` from 0 in file and
+    line order.
+
+    Stretches of a file are numbered independently; each starts at the number of lines
+    before it, which comes from one count per stretch.
+    """
+    cut = lines.withColumn("_stretch", F.floor(F.col("line_no") / NUMBERED_TOGETHER))
+    counts = cut.groupBy("file_path", "_stretch").agg(F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.orderBy("file_path", "_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("file_path", "_stretch", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("file_path", "_stretch").orderBy("line_no"))
+    return cut.withColumn("_place", within).join(starts, ["file_path", "_stretch"]).select(
+        *lines.columns, (F.col("_start") + F.col("_place") - 1).alias("offset"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.functions.formatting import report_line
 from ratingflow.functions.parsing import strict_int
 from ratingflow.operators.rollup import with_positions
 from ratingflow.operators.windows import ROLLUP_WINDOW_SECONDS, as_timestamp
+from ratingflow.schemas import STORED_ROLLUP_KEY
 
 REPORT_ROWS = 50
 
@@ -51,3 +52,16 @@ def typed_stored_rollup(stored: DataFrame) -> DataFrame:
         as_timestamp(F.col("window_start")).alias("window_start_ts"),
         as_timestamp(F.col("window_start") + F.lit(ROLLUP_WINDOW_SECONDS)).alias("window_end_ts"),
     )
+
+
+def checked_in_ranges(stored: DataFrame) -> DataFrame:
+    """The stored rows dealt out by ranges of ``window_start``, whose bounds follow from how
+    the rows are spread. Reading a key that is stored more than once fails.
+
+    All rows of a key lie in one range, so the check needs no further shuffle.
+    """
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*STORED_ROLLUP_KEY))
+    key = F.concat_ws(", ", *STORED_ROLLUP_KEY)
+    checked = stored.repartitionByRange("window_start").withColumn("_copies", copies)
+    repeated = F.raise_error(F.concat(F.lit("the rollup table stores this key more than once: "), key))
+    return checked.where(F.when(F.col("_copies") > 1, repeated.cast("boolean")).otherwise(True)).drop("_copies")

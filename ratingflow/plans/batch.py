@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from ratingflow.operators import alerts, catalog as cat, constraints, merge, ratings as rt
 from ratingflow.operators import reports, rollup as ru, topic_audit
-from ratingflow.session import use_utc
+from ratingflow.session import new_run_folder, use_utc
 from ratingflow.sources.tables import (
     ANOMALY_FEED, MOVIE_TITLES, RATING_FILES, RATING_MESSAGES, ROLLUP_STORE, read_table,
 )
+from ratingflow.sources.topic import publish_to_topic_table
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,8 +67,12 @@ def parse_rating_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rating messages that do not parse cleanly, with the reason."""
-    return rt.quarantine_rating_messages(_messages(spark, folder))
+    """Rating messages that do not parse cleanly, with the reason: written to a new
+    quarantine folder under the session's shared folder, and read back from there."""
+    rejected = rt.quarantine_rating_messages(_messages(spark, folder))
+    path = new_run_folder(spark, "rating-quarantine")
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def rating_value_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,9 +117,12 @@ def rating_file_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_file_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Keyed messages for the ratings topic from the landing files; pass the
-    result to :func:`ratingflow.sources.topic.write_to_topic` to publish it."""
-    return rt.keyed_rating_messages(read_table(spark, folder, RATING_FILES))
+    """Publish the landing files to a new ratings topic under the session's shared folder;
+    returns the published messages with the lines that they came from."""
+    topic = new_run_folder(spark, "ratings-topic")
+    published = publish_to_topic_table(read_table(spark, folder, RATING_FILES), topic)
+    return published.select("file_path", "line_no", F.col("key").cast("string").alias("key"),
+                            F.col("value").cast("string").alias("value"))
 
 
 # --- rollups and summaries -----------------------------------------------------------
@@ -260,8 +268,9 @@ def alert_feed_summary(spark: SparkSession, folder: str) -> DataFrame:
 # --- the stored table and the report ------------------------------------------------
 
 def stored_rollup_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored rollup table with typed ids and window bounds."""
-    return reports.typed_stored_rollup(_stored(spark, folder))
+    """The stored rollup table with typed ids and window bounds, read in ranges of
+    ``window_start``; fails if a key is stored twice."""
+    return reports.typed_stored_rollup(reports.checked_in_ranges(_stored(spark, folder)))
 
 
 def stored_rollup_audit(spark: SparkSession, folder: str) -> DataFrame:

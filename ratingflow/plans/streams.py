@@ -17,14 +17,15 @@ from pyspark.sql import types as T
 
 from ratingflow.operators.catalog import scan_catalog
 from ratingflow.operators.merge import merge_preview
-from ratingflow.operators.ratings import parse_rating_messages
+from ratingflow.operators.ratings import parse_rating_messages, scan_rating_file_lines
 from ratingflow.operators.rollup import FREQUENT, QUIET, AlertPreset
 from ratingflow.plans.batch import accepted_rollup_rows
 from ratingflow.session import existing_paths, keep_all_progress, new_run_folder, use_rocksdb_state, use_utc
 from ratingflow.sources.files import stream_rating_folder
-from ratingflow.sources.tables import ANOMALY_FEED, MOVIE_TITLES, RATING_MESSAGES, read_table, table_path
-from ratingflow.sources.topic import after_offsets, latest_offsets, message_file_stream
+from ratingflow.sources.tables import ANOMALY_FEED, MOVIE_TITLES, RATING_FILES, RATING_MESSAGES, read_table, table_path
+from ratingflow.sources.topic import after_offsets, latest_offsets, message_file_stream, publish_to_topic_table
 from ratingflow.streaming import jobs
+from ratingflow.streaming.history import load_history
 from ratingflow.streaming.sinks import AlertFolder, KeyedRollupTable
 
 PROGRESS_SCHEMA = T.StructType([
@@ -146,6 +147,35 @@ def rating_engine_fanout(spark: SparkSession, folder: str, mode: str = jobs.EARL
     return table.read(spark)
 
 
+def rollup_stream_with_history(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """The keyed rollup table with the landing files as history, revised by the live topic.
+    Calling it again with the same ``run`` folder resumes the job."""
+    run = run or new_run_folder(spark, "rollup-history")
+    catalog = _catalog(spark, folder)
+    table = KeyedRollupTable(os.path.join(run, "rollup_table"))
+    ratings = parse_rating_messages(message_stream(spark, folder))
+    past = scan_rating_file_lines(read_table(spark, folder, RATING_FILES))
+    history = load_history(past, catalog, table, os.path.join(run, "history"))
+    query = jobs.start_rollup(ratings, catalog, table, os.path.join(run, "rollup-early"), jobs.EARLY,
+                              jobs.BOUNDED, history=history)
+    jobs.await_queries([query], bounded=True)
+    return table.read(spark)
+
+
+def landing_to_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole service on the landing files: publish them to a new ratings topic, stream the
+    rollup and the alerts from it, and keep the latest-results report fresh; returns it."""
+    use_utc(spark)
+    use_rocksdb_state(spark)
+    run = new_run_folder(spark, "service")
+    topic, report = os.path.join(run, "topic"), os.path.join(run, "report")
+    publish_to_topic_table(read_table(spark, folder, RATING_FILES), topic)
+    jobs.run_rating_engine(
+        message_file_stream(spark, topic), _catalog(spark, folder), KeyedRollupTable(os.path.join(run, "rollup_table")),
+        os.path.join(run, "checkpoints"), alert_sink_path=os.path.join(run, "alerts"), bounded=True, report_path=report)
+    return jobs.read_report(spark, report)
+
+
 def stream_update_emissions(spark: SparkSession, folder: str) -> DataFrame:
     """Every row each trigger of the early rollup emitted, with its batch id
     and, for rows the table refuses, the reason."""

@@ -35,3 +35,14 @@ ROLLUP_STREAM_DRIFT_SQL = f"""WITH {PARSED}, {CATALOG}, {ROLLUP}, {SPLIT}
 SELECT window_start, movie_id, 'same' AS status, CAST(rating_count AS BIGINT) AS stream_count,
        CAST(rating_count AS BIGINT) AS batch_count
 FROM fresh"""
+
+ROLLUP_STREAM_WITH_HISTORY_SQL = f"""WITH {PARSED}, {b.FILE_ROWS}, {CATALOG}, both_inputs AS (
+  SELECT rated_at, item_id, rating FROM parsed UNION ALL SELECT rated_at, item_id, rating FROM file_rows
+), rollup AS ({b.ROLLUP_OF.format(w=b._window('rated_at'), src='both_inputs')}), {SPLIT}
+SELECT * FROM fresh"""
+
+LANDING_TO_REPORT_SQL = f"""WITH {b.FILE_ROWS}, {CATALOG},
+rollup AS ({b.ROLLUP_OF.format(w=b._window('rated_at'), src='file_rows')}), {SPLIT}
+SELECT CAST(row_number() OVER (ORDER BY {b._NEWEST_ORDER}) AS INTEGER) AS position, window_start, movie_id,
+       {b._report_line()} AS line
+FROM fresh ORDER BY position LIMIT 50"""

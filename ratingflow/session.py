@@ -86,6 +86,12 @@ def existing_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in store.globStatus(path) or []]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, in whatever file system its path names, unless it exists."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def keep_all_progress(spark: SparkSession) -> None:
     """Keep the progress report of every micro-batch of a run, not only the last
     hundred; a report is a few kilobytes on the driver."""

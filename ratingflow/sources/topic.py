@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions.parsing import date_key
+from ratingflow.operators.ratings import keyed_rating_messages, with_offsets
 from ratingflow.schemas import TOPIC_MESSAGE
 from ratingflow.sources.files import read_landing_lines
 
@@ -77,3 +78,19 @@ def publish_landing_folder(spark: SparkSession, path: str, servers: str, topic:
     lines = read_landing_lines(spark, path)
     write_to_topic(lines.select(date_key(F.col("line")).alias("key"),
                                 F.col("line").alias("value")), servers, topic)
+
+
+def publish_to_topic_table(lines: DataFrame, path: str, topic: str = "ratings") -> DataFrame:
+    """Publish landing-file lines (``file_path``, ``line_no``, ``line``) to a new ratings topic
+    kept as a Parquet folder, and return its messages.
+
+    The folder has Kafka's columns, so :func:`message_file_stream` can read it, and the line
+    that each message came from. Offsets have no gaps and follow file and line order. The
+    write returns when all messages are stored.
+    """
+    messages = with_offsets(keyed_rating_messages(lines)).select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"), F.lit(0).alias("partition"), "offset",
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"), "file_path", "line_no")
+    messages.write.parquet(path)
+    return lines.sparkSession.read.schema(messages.schema).parquet(path)

@@ -83,6 +83,10 @@ class BatchLog:
         rows = self._read(spark, [self.batch_path(batch) for batch in batches])
         if snapshot is not None:
             rows = rows.unionByName(spark.read.schema(self.schema).parquet(self._snapshot_path(snapshot)))
+        return self.newest_rows(rows)
+
+    def newest_rows(self, rows: DataFrame) -> DataFrame:
+        """Of rows of the log, the newest per key."""
         values = [name for name in rows.columns if name not in self.key]
         newest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("row"))
         return newest.select(*self.key, "row.*")

@@ -15,16 +15,21 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ratingflow.functions.formatting import alert_text
 from ratingflow.operators.joins import broadcast_if_small
 from ratingflow.operators.ratings import parse_rating_messages
-from ratingflow.operators.reports import latest_report
+from ratingflow.operators.reports import REPORT_ROWS, newest_rows, with_report_line
 from ratingflow.operators.rollup import FREQUENT, AlertPreset, threshold_anomalies
+from ratingflow.schemas import STORED_ROLLUP_KEY
+from ratingflow.session import existing_paths, make_folder
 from ratingflow.sources.topic import write_to_topic
 from ratingflow.streaming.aggregates import windowed_rollup, with_watermark
+from ratingflow.streaming.batchlog import BATCH_COLUMN
+from ratingflow.streaming.history import merge_totals
 from ratingflow.streaming.panes import PaneStore, daily_panes
-from ratingflow.streaming.sinks import AlertFolder, enrich_rollup
+from ratingflow.streaming.sinks import AlertFolder, KeyedRollupTable, enrich_rollup
 
 EARLY = "early"
 FINAL = "final"
@@ -73,7 +78,7 @@ def state_partitions(spark, partitions: int | None):
 def start_rollup(ratings: DataFrame, catalog: DataFrame, table, checkpoint: str,
                  mode: str = EARLY, trigger: dict | None = None,
                  after_write: Callable[[int], None] | None = None,
-                 partitions: int | None = None) -> StreamingQuery:
+                 partitions: int | None = None, history: DataFrame | None = None) -> StreamingQuery:
     """Start the 30-day rollup into ``table`` (a keyed table with
     ``write_batch(rows, batch_id)``).
 
@@ -83,15 +88,17 @@ def start_rollup(ratings: DataFrame, catalog: DataFrame, table, checkpoint: str,
     each window and item is written once, and ratings for closed windows are
     dropped. ``after_write`` runs after a batch is written, before Spark
     commits it. ``partitions`` sizes the aggregation state (see
-    :func:`state_partitions`).
+    :func:`state_partitions`). ``history`` has totals of earlier ratings (see
+    :func:`~ratingflow.streaming.history.load_history`) that are added to the stream's.
     """
     validate(mode, FREQUENT)
     source = with_watermark(ratings) if mode == FINAL else ratings
-    totals = windowed_rollup(source)
+    totals = windowed_rollup(source, with_values=history is not None)
     titles = _titles(catalog)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(enrich_rollup(batch, titles), batch_id)
+        changed = batch if history is None else merge_totals(batch, history)
+        table.write_batch(enrich_rollup(changed, titles), batch_id)
         if after_write is not None:
             after_write(batch_id)
 
@@ -148,33 +155,49 @@ def start_alert_reader(feed: DataFrame, checkpoint: str, path: str | None = None
     return _with_trigger(writer, trigger).start()
 
 
-def start_report_refresh(spark: SparkSession, table, report_path: str, checkpoint: str,
-                         limit: int = 50,
+def start_report_refresh(spark: SparkSession, table: KeyedRollupTable, report_path: str, checkpoint: str,
+                         limit: int = REPORT_ROWS,
                          trigger: dict | None = None) -> StreamingQuery:
     """Keep the latest-results report fresh.
 
-    Watches the keyed table's batch folders; every 10 seconds, if the rollup
-    has written new batches, the newest ``limit`` rows are formatted again and
-    written as refresh N under ``report_path`` (a replayed refresh rewrites
-    its own folder). :func:`read_report` returns the newest refresh.
+    Watches the keyed table's batch folders; every 10 seconds, if the rollup has written new
+    batches, the report is brought up to date and written as refresh N under ``report_path``
+    (a replayed refresh rewrites its own folder). :func:`read_report` returns the newest.
+
+    The report's order depends on keys alone. So its new rows are among its last rows and the
+    changed ones, unless the table dropped one of its last rows: then it is built anew.
     """
-    changes = spark.readStream.schema(table.log(spark).schema).parquet(table.path)
+    make_folder(spark, table.path)
+    values = [field for field in table.schema if field.name != BATCH_COLUMN]
+    written_by = F.regexp_extract("_metadata.file_path", f"{BATCH_COLUMN}=(-?[0-9]+)", 1).cast("int")
+    changes = (spark.readStream.schema(StructType(values)).option("ignoreMissingFiles", "true").parquet(table.path)
+               .select(*[field.name for field in values], written_by.alias(BATCH_COLUMN)))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        report = latest_report(table.read(batch.sparkSession), limit)
-        target = os.path.join(report_path, f"{REFRESH_COLUMN}={batch_id}")
-        report.write.mode("overwrite").parquet(target)
+        session = batch.sparkSession
+        target = lambda number: os.path.join(report_path, f"{REFRESH_COLUMN}={number}")
+        if batch_id > 0:
+            last = session.read.parquet(target(batch_id - 1)).select(*table.schema.names)
+            rows = table.newest_rows(batch.unionByName(last))
+            if not rows.where("reason IS NOT NULL").join(last, STORED_ROLLUP_KEY, "left_semi").isEmpty():
+                rows = table.newest(session)
+        else:
+            rows = table.newest(session)
+        report = with_report_line(newest_rows(rows.where("reason IS NULL"), limit))
+        report.write.mode("overwrite").parquet(target(batch_id))
 
     writer = (changes.writeStream.queryName("report_refresh").foreachBatch(refresh)
               .option("checkpointLocation", checkpoint))
     return _with_trigger(writer, REPORT_TRIGGER if trigger is None else trigger).start()
 
 
-def read_report(spark, report_path: str) -> DataFrame:
+def read_report(spark: SparkSession, report_path: str) -> DataFrame:
     """The newest refresh of the latest-results report."""
-    refreshes = spark.read.parquet(report_path)
-    newest = refreshes.agg(F.max(REFRESH_COLUMN).alias(REFRESH_COLUMN))
-    return refreshes.join(F.broadcast(newest), REFRESH_COLUMN).drop(REFRESH_COLUMN)
+    finished = existing_paths(spark, os.path.join(report_path, f"{REFRESH_COLUMN}=*", "_SUCCESS"))
+    if not finished:
+        return spark.createDataFrame([], "position int, window_start long, movie_id string, line string")
+    newest = max(finished, key=lambda path: int(path.rpartition("=")[2].split("/")[0]))
+    return spark.read.parquet(os.path.dirname(newest)).select("position", "window_start", "movie_id", "line")
 
 
 def await_queries(queries: list[StreamingQuery], bounded: bool) -> None:
@@ -204,22 +227,31 @@ def run_rating_engine(messages: DataFrame, catalog: DataFrame, table, checkpoint
                       mode: str = EARLY, preset: AlertPreset = FREQUENT,
                       alert_sink_path: str | None = None, kafka_servers: str | None = None,
                       alert_topic: str | None = None, bounded: bool = False,
-                      partitions: int | None = None) -> None:
+                      partitions: int | None = None, report_path: str | None = None) -> None:
     """The whole live job: parse the rating stream once and run the rollup
     and the alerts on it, each with its own checkpoint folder per query and
-    mode. Returns when the job ends."""
+    mode. With ``report_path`` the latest-results report is kept fresh there
+    while they run, and once more at the end. Returns when the job ends."""
     validate(mode, preset)
     ratings = parse_rating_messages(messages)
     trigger = BOUNDED if bounded else None
-    rollup = start_rollup(ratings, catalog, table, os.path.join(checkpoint_root, f"rollup-{mode}"),
-                          mode, trigger, partitions=partitions)
+    started = []
+    report_checkpoint = os.path.join(checkpoint_root, "report")
+    report = None
     try:
-        alerts = start_alerts(ratings, catalog, os.path.join(checkpoint_root, f"alerts-{preset.name}"),
-                              preset, alert_sink_path, kafka_servers, alert_topic, trigger, partitions)
-    except Exception:
-        rollup.stop()
-        raise
-    await_queries([rollup, alerts], bounded)
+        started.append(start_rollup(ratings, catalog, table, os.path.join(checkpoint_root, f"rollup-{mode}"),
+                                    mode, trigger, partitions=partitions))
+        started.append(start_alerts(ratings, catalog, os.path.join(checkpoint_root, f"alerts-{preset.name}"),
+                                    preset, alert_sink_path, kafka_servers, alert_topic, trigger, partitions))
+        if report_path is not None:
+            report = start_report_refresh(messages.sparkSession, table, report_path, report_checkpoint)
+        await_queries(started, bounded)
+    finally:
+        for query in [*started, *([report] if report else [])]:
+            query.stop()
+    if report_path is not None:
+        await_queries([start_report_refresh(messages.sparkSession, table, report_path, report_checkpoint,
+                                            trigger=BOUNDED)], bounded=True)
 
 
 def progress_rows(query: StreamingQuery) -> list[dict]:
