@@ -66,3 +66,18 @@ def with_catalog(facts: DataFrame, catalog: DataFrame, columns: tuple[str, ...]
 def catalog_items(catalog: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Item ids of the catalog, broadcast when small, for semi and anti joins."""
     return broadcast_if_small(catalog.select("item_id"), max_broadcast_bytes)
+
+
+def catalog_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What changed between two deliveries of the catalog: a row per item and change (``added``,
+    ``removed``, ``retitled``, ``redated``) with the old and new values. Titles are compared as
+    exact text."""
+    side = lambda catalog, name: catalog.select(
+        "item_id", F.col("title").alias(f"{name}_title"), F.col("release_year").alias(f"{name}_year"), F.lit(True).alias(f"in_{name}"))
+    both = side(old, "old").join(side(new, "new"), "item_id", "full_outer")
+    differs = lambda column: ~F.col(f"old_{column}").eqNullSafe(F.col(f"new_{column}"))
+    kinds = (F.when(F.col("in_old").isNull(), F.array(F.lit("added")))
+             .when(F.col("in_new").isNull(), F.array(F.lit("removed")))
+             .otherwise(F.array_compact(F.array(
+                 F.when(differs("title"), "retitled"), F.when(differs("year"), "redated")))))
+    return both.select("item_id", F.explode(kinds).alias("change"), "old_title", "new_title", "old_year", "new_year")

@@ -18,6 +18,11 @@ INT32_MAX = 2 ** 31 - 1
 COUNT_COLUMNS = ("rating_count", "rating_sum", "unique_rating_count")
 
 
+def title_reason(title: str = "title") -> F.Column:
+    """Why the table refuses a title, or null if it doesn't."""
+    return F.when(F.col(title).isNull(), "null_title").when(F.char_length(F.col(title)) > MAX_TITLE_CHARS, "long_title")
+
+
 def rejection_reason(title: str = "title", item_id: str = "item_id") -> F.Column:
     """The first table rule a rollup row breaks, or null when it breaks none."""
     out_of_range = None
@@ -25,8 +30,7 @@ def rejection_reason(title: str = "title", item_id: str = "item_id") -> F.Column
         bad = ~F.col(name).between(INT32_MIN, INT32_MAX)
         out_of_range = bad if out_of_range is None else (out_of_range | bad)
     return (
-        F.when(F.col(title).isNull(), "null_title")
-        .when(F.char_length(F.col(title)) > MAX_TITLE_CHARS, "long_title")
+        title_reason(title)
         .when(F.char_length(F.col(item_id).cast("string")) > MAX_ID_CHARS, "long_id")
         .when(F.col("rating_sum").isNull(), "null_sum")
         .when(out_of_range, "count_range")

@@ -202,6 +202,45 @@ def anomaly_counts_per_item(anomalies: DataFrame) -> DataFrame:
     ).select("item_id", "title", "alert_windows", "first_window", "last_window")
 
 
+def anomaly_episodes(anomalies: DataFrame) -> DataFrame:
+    """Anomaly windows of an item that overlap or touch, merged into episodes.
+
+    An item has at most one window per day, so its group stays small.
+    """
+    earlier = Window.partitionBy("item_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.coalesce(F.col("window_start") > F.max("window_end").over(earlier), F.lit(True)).cast("int")
+    upto = Window.partitionBy("item_id").orderBy("window_start")
+    numbered = anomalies.withColumn("_starts", starts).withColumn("_episode", F.sum("_starts").over(upto))
+    return numbered.groupBy("item_id", "_episode").agg(
+        F.any_value("title").alias("title"),
+        F.min("window_start").alias("episode_start"),
+        F.max("window_end").alias("episode_end"),
+        F.count(F.lit(1)).alias("alerts"),
+        F.max("rating_count").alias("peak_count"),
+        F.max("rating_mean").alias("peak_mean"),
+    ).drop("_episode")
+
+
+def alert_evidence(ratings: DataFrame, catalog: DataFrame, preset: AlertPreset = FREQUENT) -> DataFrame:
+    """What each one-day alert rests on: its ratings when copies of a message count once, their
+    raters, and whether the alert still stands. ``ratings`` also have the message's whole text
+    as ``value``; messages with equal text are copies."""
+    messages = aggregate_dated(
+        catalog_ratings(ratings, catalog), [F.date_trunc("day", "rated_at").alias("window_start"), "item_id", "value"],
+        F.count(F.lit(1)).alias("copies"), F.first("rating").alias("rating"), F.first("user_id").alias("user_id"))
+    rated = F.sum(F.when(F.col("rating").isNotNull(), F.col("copies")))
+    days = messages.groupBy("window_start", "item_id").agg(
+        F.sum("copies").alias("rating_count"),
+        (F.sum(F.col("rating") * F.col("copies")) / rated).alias("rating_mean"),
+        F.count(F.lit(1)).alias("distinct_count"),
+        F.avg("rating").alias("distinct_mean"),
+        F.countDistinct("user_id").alias("raters"))
+    stands = (F.col("distinct_count") >= preset.min_count) & (F.col("distinct_mean") >= preset.min_mean)
+    return threshold_anomalies(days, preset).select(
+        "window_start", "item_id", "rating_count", "distinct_count", "distinct_mean", "raters",
+        F.coalesce(stands, F.lit(False)).alias("stands"))
+
+
 def preset_anomalies(ratings: DataFrame, catalog: DataFrame,
                      presets: tuple[AlertPreset, ...] = PRESETS) -> DataFrame:
     """The anomalies of several presets from one pass over the ratings: the

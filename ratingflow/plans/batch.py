@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.functions.parsing import decode_text, rating_columns, split_fields
 from ratingflow.operators import alerts, catalog as cat, constraints, merge, ratings as rt
-from ratingflow.operators import reports, rollup as ru, topic_audit
+from ratingflow.operators import raters, reports, rollup as ru, topic_audit
 from ratingflow.session import new_run_folder, use_utc
 from ratingflow.sources.tables import (
-    ANOMALY_FEED, MOVIE_TITLES, RATING_FILES, RATING_MESSAGES, ROLLUP_STORE, read_table,
+    ANOMALY_FEED, MOVIE_TITLES, NEXT_MOVIE_TITLES, RATING_FILES, RATING_MESSAGES, ROLLUP_STORE, read_table,
 )
 from ratingflow.sources.topic import publish_to_topic_table
+from ratingflow.streaming.current import current_values, newest_day, rating_arrivals
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +34,10 @@ def title_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return cat.scan_catalog(read_table(spark, folder, MOVIE_TITLES))
 
 
+def next_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.scan_catalog(read_table(spark, folder, NEXT_MOVIE_TITLES))
+
+
 def _file_ratings(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return rt.scan_rating_file_lines(read_table(spark, folder, RATING_FILES))
@@ -185,6 +191,24 @@ def top_rated_items_newest_window(spark: SparkSession, folder: str) -> DataFrame
                                             title_catalog(spark, folder))
 
 
+# --- raters --------------------------------------------------------------------------
+
+def rater_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many raters of each 30-day cohort rate again in later windows."""
+    return raters.rater_retention(parsed_ratings(spark, folder), title_catalog(spark, folder))
+
+
+def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings of the newest 30 days as predicted from all earlier ones."""
+    return raters.rating_prediction(parsed_ratings(spark, folder), title_catalog(spark, folder))
+
+
+def rater_adjusted_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean ratings of the items, corrected for harsh raters and few ratings."""
+    current = current_values(newest_day(rating_arrivals(_messages(spark, folder))))
+    return raters.rater_adjusted_scores(current, title_catalog(spark, folder))
+
+
 # --- sliding windows and alerts ------------------------------------------------------
 
 def sliding_rating_stats(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
@@ -229,6 +253,19 @@ def anomaly_counts_per_item(spark: SparkSession, folder: str) -> DataFrame:
     return ru.anomaly_counts_per_item(rating_anomalies_daily(spark, folder))
 
 
+def anomaly_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Quiet-preset anomalies merged into episodes, so that a burst is reported once."""
+    return ru.anomaly_episodes(rating_anomalies_quiet(spark, folder)).select(
+        "item_id", "title", "episode_start", "episode_end", "alerts", "peak_count", "peak_mean")
+
+
+def alert_evidence_check(spark: SparkSession, folder: str) -> DataFrame:
+    """What each default-preset alert rests on when re-sent messages count once."""
+    text = decode_text(F.col("value"))
+    ratings = _messages(spark, folder).select(text.alias("value"), *rating_columns(split_fields(text)))
+    return ru.alert_evidence(ratings, title_catalog(spark, folder))
+
+
 def anomaly_preset_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts raised by each threshold preset on the same ratings."""
     return ru.anomaly_preset_comparison(parsed_ratings(spark, folder), title_catalog(spark, folder))
@@ -303,6 +340,23 @@ def stale_stored_titles(spark: SparkSession, folder: str) -> DataFrame:
     return merge.stale_titles(_stored(spark, folder), title_catalog(spark, folder))
 
 
+def catalog_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Items added, removed, retitled or re-dated by the next delivery of the catalog."""
+    return cat.catalog_changes(title_catalog(spark, folder), next_catalog(spark, folder))
+
+
+def stored_title_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table with the titles of the next catalog. The refreshed table is written to a
+    new folder under the session's shared folder, and items whose new title the table refuses
+    beside it, with the reason."""
+    titled = merge.with_new_titles(_stored(spark, folder), next_catalog(spark, folder))
+    run = new_run_folder(spark, "stored-titles")
+    refreshed = titled.drop("reason")
+    refreshed.write.parquet(f"{run}/table")
+    titled.where("reason IS NOT NULL").select("movie_id", "reason").distinct().write.parquet(f"{run}/rejected")
+    return spark.read.schema(refreshed.schema).parquet(f"{run}/table")
+
+
 def rollup_merge_preview(spark: SparkSession, folder: str) -> DataFrame:
     """What merging the fresh rollup into the stored table would change."""
     return merge.merge_preview(_stored(spark, folder), _fresh_accepted(spark, folder))

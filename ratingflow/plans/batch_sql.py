@@ -405,3 +405,50 @@ SELECT coalesce(f.window_start, r.window_start) AS window_start,
 FROM feed f FULL OUTER JOIN fresh r
   ON f.window_start = r.window_start AND f.window_days = r.window_days AND f.title = r.title
  AND f.rating_count = r.rating_count AND f.rating_mean = r.rating_mean"""
+
+ANOMALY_EPISODES_SQL = f"""WITH hits AS ({RATING_ANOMALIES_QUIET_SQL}), firsts AS (
+  SELECT *, coalesce(window_start > max(window_end) OVER (PARTITION BY item_id ORDER BY window_start
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS is_first FROM hits
+), numbered AS (
+  SELECT *, count(*) FILTER (is_first) OVER (PARTITION BY item_id ORDER BY window_start) AS episode FROM firsts
+)
+SELECT item_id, any_value(title) AS title, min(window_start) AS episode_start, max(window_end) AS episode_end,
+       count(*) AS alerts, max(rating_count) AS peak_count, max(rating_mean) AS peak_mean
+FROM numbered GROUP BY item_id, episode"""
+
+RATER_RETENTION_SQL = f"""WITH {PARSED}, {CATALOG}, active AS (
+  SELECT DISTINCT user_id, {_window('rated_at')} AS window_start
+  FROM {_CATALOG_RATINGS} AND user_id IS NOT NULL
+), cohorts AS (SELECT user_id, min(window_start) AS cohort_start FROM active GROUP BY 1),
+sizes AS (SELECT cohort_start, count(*) AS cohort_size FROM cohorts GROUP BY 1)
+SELECT cohort_start, window_start, count(*) AS raters, cohort_size, count(*) / cohort_size AS share
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_start)
+GROUP BY cohort_start, window_start, cohort_size"""
+
+ALERT_EVIDENCE_CHECK_SQL = f"""WITH {PARSED}, {CATALOG}, hits AS ({RATING_ANOMALIES_DAILY_SQL}), once AS (
+  SELECT rated_at AS window_start, item_id, v, any_value(rating) AS rating, any_value(user_id) AS user_id
+  FROM parsed WHERE rated_at IS NOT NULL AND item_id IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT window_start, item_id, rating_count, count(*) AS distinct_count, avg(rating) AS distinct_mean,
+       count(DISTINCT user_id) AS raters, coalesce(count(*) >= 2 AND avg(rating) >= 2.0, false) AS stands
+FROM hits JOIN once USING (window_start, item_id) GROUP BY 1, 2, 3"""
+
+NEXT_CATALOG = (CATALOG.replace("catalog_lines", "next_lines").replace("catalog AS", "next_catalog AS")
+                .replace("FROM movie_titles", "FROM movie_titles_next"))
+
+CATALOG_CHANGE_LOG_SQL = f"""WITH {CATALOG}, {NEXT_CATALOG}, old AS (SELECT *, true AS here FROM catalog),
+new AS (SELECT *, true AS here FROM next_catalog), pairs AS (
+  SELECT item_id, old.title AS old_title, new.title AS new_title, old.release_year AS old_year,
+         new.release_year AS new_year, old.here AS in_old, new.here AS in_new
+  FROM old FULL JOIN new USING (item_id)
+)
+SELECT item_id, change, old_title, new_title, old_year, new_year FROM (
+  SELECT 'added' AS change, * FROM pairs WHERE in_old IS NULL
+  UNION ALL SELECT 'removed', * FROM pairs WHERE in_new IS NULL
+  UNION ALL SELECT 'retitled', * FROM pairs WHERE in_old AND in_new AND old_title IS DISTINCT FROM new_title
+  UNION ALL SELECT 'redated', * FROM pairs WHERE in_old AND in_new AND old_year IS DISTINCT FROM new_year)"""
+
+STORED_TITLE_REFRESH_SQL = f"""WITH {NEXT_CATALOG}
+SELECT window_start, movie_id, CASE WHEN length(n.title) <= 128 THEN n.title ELSE s.title END AS title,
+       rating_count, rating_sum, unique_rating_count
+FROM rollup_store s LEFT JOIN next_catalog n ON {_int('s.movie_id')} = n.item_id"""

@@ -25,6 +25,7 @@ from ratingflow.sources.files import stream_rating_folder
 from ratingflow.sources.tables import ANOMALY_FEED, MOVIE_TITLES, RATING_FILES, RATING_MESSAGES, read_table, table_path
 from ratingflow.sources.topic import after_offsets, latest_offsets, message_file_stream, publish_to_topic_table
 from ratingflow.streaming import jobs
+from ratingflow.streaming.current import CurrentRatings, start_current_ratings
 from ratingflow.streaming.history import load_history
 from ratingflow.streaming.sinks import AlertFolder, KeyedRollupTable
 
@@ -162,6 +163,16 @@ def rollup_stream_with_history(spark: SparkSession, folder: str, run: str | None
     return table.read(spark)
 
 
+def current_ratings(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Each rater's current rating per item, kept from the ratings topic. Calling it again with
+    the same ``run`` folder resumes the job."""
+    run = run or new_run_folder(spark, "current-ratings")
+    table = CurrentRatings(os.path.join(run, "table"))
+    query = start_current_ratings(message_stream(spark, folder), table, os.path.join(run, "checkpoint"), jobs.BOUNDED)
+    jobs.await_queries([query], bounded=True)
+    return table.read(spark)
+
+
 def landing_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole service on the landing files: publish them to a new ratings topic, stream the
     rollup and the alerts from it, and keep the latest-results report fresh; returns it."""

@@ -2,7 +2,7 @@
 
 A topic snapshot (``rating_messages``, ``anomaly_feed``) has the columns of
 Spark's Kafka source; ``rating_files`` holds landing-file lines; ``movie_titles``
-the catalog file's lines; ``rollup_store`` the stored keyed rollup table.
+the catalog file's lines and ``movie_titles_next`` those of a later delivery; ``rollup_store`` the stored keyed rollup table.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 RATING_MESSAGES = "rating_messages"
 RATING_FILES = "rating_files"
 MOVIE_TITLES = "movie_titles"
+NEXT_MOVIE_TITLES = "movie_titles_next"
 ROLLUP_STORE = "rollup_store"
 ANOMALY_FEED = "anomaly_feed"
 

@@ -8,7 +8,7 @@ import pytest
 from ratingflow.plans import batch, batch_sql, streams, streams_sql
 from tests.helpers import normalise
 
-TABLES = ["rating_messages", "rating_files", "movie_titles", "rollup_store", "anomaly_feed"]
+TABLES = ["rating_messages", "rating_files", "movie_titles", "movie_titles_next", "rollup_store", "anomaly_feed"]
 BATCH = sorted(n[:-4].lower() for n in dir(batch_sql) if n.endswith("_SQL"))
 STREAMS = sorted(n[:-4].lower() for n in dir(streams_sql) if n.endswith("_SQL"))
 
