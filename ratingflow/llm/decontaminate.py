@@ -1,10 +1,10 @@
 """Finding benchmark passages in documents, also where they were reworded.
 
-Benchmark items and stretches of documents are compared in latent spaces: TF-IDF
-vectors projected on the main directions of the benchmark's own vectors. Each space
-serves a bounded number of items and has as many directions as these need, so that a
-large benchmark is searched as closely as a small one. Stretches near an item are then
-compared with it word by word.
+Benchmark passages and stretches of documents are compared in latent spaces: TF-IDF vectors
+projected on the main directions of the passages, which a randomised singular value
+decomposition finds. A space serves a bounded number of passages and has a bounded number of
+directions. What a passage loses there is made up for, as a stretch is held against what is
+left of the passage. Stretches near an item are then compared with it word by word.
 """
 
 from collections.abc import Iterator
@@ -12,16 +12,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.llm.common import keep_batches_small, stage
 
 # Words per block; a stretch is two neighbouring blocks.
 BLOCK_WORDS = 32
-# Items per latent space, and the part of its squared length that each keeps there.
-SPACE_ITEMS = 256
-KEPT = 0.999
+# Passages per latent space, and its directions at most.
+SPACE_PASSAGES = 1000
+RANK = 512
+# Shorter items only count if they are copied word for word: a few common words come in the
+# same order by chance.
+REWORDED_WORDS = 12
 # Words of a document that are projected at a time.
 SLICE_WORDS = 512 * BLOCK_WORDS
 # A-Z in lower case; other ASCII characters but letters and digits part words.
@@ -47,11 +50,11 @@ def common_subsequence(item: list[int], words: list[int]) -> int:
 
 @dataclass
 class LatentSpace:
-    """Some items in the space of their main directions.
+    """Some benchmark passages in the space of their main directions.
 
-    ``rows`` has each benchmark word's row in ``directions``; the last row, of words
-    that these items don't have, is zero. ``vectors`` are the items' own, of length
-    one, and ``items`` their places in the benchmark.
+    ``rows`` has each benchmark word's row in ``directions``; the last row, of words that
+    these passages don't have, is zero. ``vectors`` are the passages' own, and ``items`` their
+    items' places in the benchmark.
     """
 
     rows: np.ndarray
@@ -59,74 +62,119 @@ class LatentSpace:
     vectors: np.ndarray
     items: np.ndarray
 
-    def products(self, ids: np.ndarray) -> np.ndarray:
-        """Dot products of a text's stretches (rows) and the items (columns)."""
+    def near(self, ids: np.ndarray, least_share: float) -> Iterator[tuple[int, int, float]]:
+        """(item, stretch, cosine) of a text's stretches that seem to hold at least
+        ``least_share`` of a passage.
+
+        A stretch that holds a whole passage and more words has a cosine as low as their
+        lengths' quotient, so the least cosine is ``least_share`` of that.
+        """
         blocks = np.concatenate([
             np.add.reduceat(self.directions[self.rows[part]], np.arange(0, len(part), BLOCK_WORDS), axis=0)
             for part in np.split(ids, range(SLICE_WORDS, len(ids), SLICE_WORDS))])
-        return _stretches(blocks) @ self.vectors.T
+        stretches = blocks[:-1] + blocks[1:] if len(blocks) > 1 else blocks
+        own, theirs = np.linalg.norm(self.vectors, axis=1), np.linalg.norm(stretches, axis=1) + 1e-9
+        products = stretches @ self.vectors.T
+        for at, i in zip(*np.nonzero(products >= np.maximum(least_share * own**2, 1e-9))):
+            yield int(self.items[i]), int(at), float(products[at, i] / own[i] / theirs[at])
+
+
+def main_directions(passages: DataFrame, n_passages: int, n_words: int, rank: int = RANK, rounds: int = 2) -> np.ndarray:
+    """The main directions (columns) of ``passages``, sparse vectors of words ``ids`` and
+    ``values``, by randomised singular value decomposition.
+
+    Random directions are multiplied by the matrix of passages and its transpose ``rounds``
+    times, which turns them towards the main ones. Tasks multiply their own passages; the
+    driver holds ``n_words`` times ``rank`` numbers.
+    """
+    size = min(rank + 8, n_passages, n_words)
+    found = np.linalg.qr(np.random.default_rng(0).normal(size=(n_words, size)))[0]
+    for _ in range(rounds):
+        found = np.linalg.qr(_multiplied(passages, found))[0]
+    strengths, turn = np.linalg.eigh(found.T @ _multiplied(passages, found))
+    kept = np.flatnonzero(strengths > strengths[-1] * 1e-6)[-rank:]
+    return found @ turn[:, kept]
 
 
-def _stretches(blocks: np.ndarray) -> np.ndarray:
-    return blocks[:-1] + blocks[1:] if len(blocks) > 1 else blocks
+def _multiplied(passages: DataFrame, directions: np.ndarray, words_together: int = 1024) -> np.ndarray:
+    """The product of the transposed matrix, the matrix of passages and ``directions``."""
+    sent = passages.sparkSession.sparkContext.broadcast(directions)
 
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros_like(sent.value)
+        for batch in batches:
+            for ids, values in zip(batch["ids"], batch["values"]):
+                total[ids] += np.outer(values, values @ sent.value[ids])
+        parts = np.split(total, range(words_together, len(total), words_together))
+        yield pd.DataFrame([(at, part.tobytes()) for at, part in enumerate(parts) if part.any()], columns=["at", "part"])
 
-def latent_space(table: list[tuple[np.ndarray, np.ndarray]], items: np.ndarray, weight: np.ndarray) -> LatentSpace:
-    """The space of the vectors in ``table`` (words and values, of length one), with the
-    fewest main directions that keep nearly all of every vector."""
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"at": parts["at"][:1], "part": [sum(map(np.frombuffer, parts["part"])).tobytes()]})
+
+    schema = "at int, part binary"
+    product = np.zeros_like(directions)
+    for row in passages.mapInPandas(multiply, schema).groupBy("at").applyInPandas(add, schema).collect():
+        part = np.frombuffer(row.part).reshape(-1, directions.shape[1])
+        product[row.at * words_together:row.at * words_together + len(part)] = part
+    return product
+
+
+def latent_space(spark: SparkSession, table: list[tuple[np.ndarray, np.ndarray]], items: np.ndarray, weight: np.ndarray) -> LatentSpace:
+    """The space of the passages in ``table`` (words and values)."""
     words = np.unique(np.concatenate([ids for ids, _ in table]))
-    matrix = np.zeros((len(table), len(words)))
-    for row, (ids, values) in zip(matrix, table):
-        row[np.searchsorted(words, ids)] = values
-    strengths, sides = np.linalg.eigh(matrix @ matrix.T)
-    strengths, sides = strengths[::-1], sides[:, ::-1]
-    kept = np.cumsum(sides**2 * strengths, axis=1).min(axis=0)
-    rank = min(int(np.searchsorted(np.maximum.accumulate(kept), KEPT)) + 1, len(table))
-    directions = matrix.T @ (sides[:, :rank] / np.sqrt(strengths[:rank]))
-    vectors = matrix @ directions
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     rows = np.full(len(weight) + 1, len(words), np.int32)
     rows[words] = np.arange(len(words))
-    weighted = np.r_[directions * weight[words, None], np.zeros((1, rank))]
+    # Passages of length one, so that all count alike for the directions.
+    passages = spark.createDataFrame(
+        [(rows[ids].tolist(), (values / np.linalg.norm(values)).tolist()) for ids, values in table], "ids array<int>, values array<double>")
+    directions = main_directions(passages, len(table), len(words))
+    vectors = np.stack([values @ directions[rows[ids]] for ids, values in table])
+    weighted = np.r_[directions * weight[words, None], np.zeros((1, directions.shape[1]))]
     return LatentSpace(rows, weighted.astype(np.float32), vectors.astype(np.float32), items)
 
 
 @dataclass
 class PassageFinder:
-    """The benchmark's words with their squared weights, its items (id, words as
-    numbers, words of the answer), and the latent spaces that these are in."""
+    """The benchmark's words, its items (id, words as numbers, words of the answer), and the
+    latent spaces that these are in."""
 
     vocabulary: dict[bytes, int]
-    squares: np.ndarray
     items: list[tuple[int, list[int], set[int]]]
     spaces: list[LatentSpace]
 
-    def find(self, text: bytes | None, least_cosine: float, copied: float, reworded: float) -> dict[int, tuple[float, float]]:
+    def find(self, text: bytes | None, least_share: float, copied: float, reworded: float) -> dict[int, tuple[float, float]]:
         """Items found in a text: for each its cosine and the share of its words that
         come in the same order."""
         get = self.vocabulary.get
         ids = np.array([get(word, -1) for word in plain_words(text)], np.int64)
         if not len(ids) or not self.items:
             return {}
-        # The last square, of words that the benchmark doesn't have, is zero.
-        norms = np.sqrt(_stretches(np.add.reduceat(self.squares[ids], np.arange(0, len(ids), BLOCK_WORDS))) + 1e-9)
         near = {}
         for space in self.spaces:
-            cosines = space.products(ids) / norms[:, None]
-            for at, i in zip(*np.nonzero(cosines >= least_cosine)):
-                near.setdefault(int(space.items[i]), []).append((int(at), float(cosines[at, i])))
+            for i, at, cosine in space.near(ids, least_share):
+                near.setdefault(i, []).append((at, cosine))
         found = {}
         for i, places in near.items():
             item_id, item, answer = self.items[i]
             for first, last, cosine in _neighbours(places, len(item) // (4 * BLOCK_WORDS)):
                 margin = max(BLOCK_WORDS, len(item))
                 stretch = ids[max(0, first * BLOCK_WORDS - margin):(last + 2) * BLOCK_WORDS + margin].tolist()
-                share = common_subsequence(item, stretch) / len(item)
-                if share >= copied or share >= reworded and answer and answer <= set(stretch):
+                own = set(stretch)
+                if sum(word in own for word in item) < min(copied, reworded) * len(item):
+                    continue
+                if len(item) < REWORDED_WORDS:
+                    share = float(_contains(stretch, item))
+                else:
+                    share = common_subsequence(item, stretch) / len(item)
+                if share >= copied or share >= reworded and answer and answer <= own:
                     found[item_id] = max(found.get(item_id, (0.0, 0.0)), (share, cosine))
         return {item_id: (cosine, share) for item_id, (share, cosine) in found.items()}
 
 
+def _contains(words: list[int], item: list[int]) -> bool:
+    return any(words[i:i + len(item)] == item for i, word in enumerate(words) if word == item[0])
+
+
 def _neighbours(places: list[tuple[int, float]], reach: int) -> Iterator[tuple[int, int, float]]:
     """First and last of the places within ``reach`` blocks, and their best cosine: a
     long item, near many stretches in a row, is compared with them together."""
@@ -177,7 +225,7 @@ def build_finder(docs: DataFrame, benchmark: DataFrame) -> PassageFinder:
     items = [item for item in items if item[1]]
     words = sorted({word for _, text, answer in items for word in text + answer})
     if not items:
-        return PassageFinder({}, np.zeros(1), [], [])
+        return PassageFinder({}, [], [])
     place = {word: i for i, word in enumerate(words)}
     found, n_docs = document_frequencies(docs, words)
     weight = np.log((n_docs + 1) / (found + 1)) + 0.01
@@ -185,25 +233,24 @@ def build_finder(docs: DataFrame, benchmark: DataFrame) -> PassageFinder:
     for i, (_, text, _) in enumerate(items):
         for passage in np.array_split([place[word] for word in text], -(-len(text) // (2 * BLOCK_WORDS))):
             ids, counts = np.unique(passage, return_counts=True)
-            values = counts * weight[ids]
-            table.append((ids, values / np.linalg.norm(values)))
+            table.append((ids, counts * weight[ids]))
             owners.append(i)
     spaces = [
-        latent_space(table[at:at + SPACE_ITEMS], np.array(owners[at:at + SPACE_ITEMS]), weight)
-        for at in range(0, len(table), SPACE_ITEMS)]
+        latent_space(docs.sparkSession, table[at:at + SPACE_PASSAGES], np.array(owners[at:at + SPACE_PASSAGES]), weight)
+        for at in range(0, len(table), SPACE_PASSAGES)]
     return PassageFinder(
-        place, np.r_[weight**2, 0],
-        [(item_id, [place[w] for w in text], {place[w] for w in answer}) for item_id, text, answer in items], spaces)
+        place, [(item_id, [place[w] for w in text], {place[w] for w in answer}) for item_id, text, answer in items], spaces)
 
 
-def find_passages(docs: DataFrame, finder: PassageFinder, least_cosine: float = 0.4,
+def find_passages(docs: DataFrame, finder: PassageFinder, least_share: float = 0.4,
                   copied: float = 0.75, reworded: float = 0.6) -> DataFrame:
     """Documents with benchmark passages: the columns of ``docs`` but ``text``, with
     ``item_id``, ``cosine`` and ``matched`` (see below), one row per document and item.
 
     A passage counts if at least ``copied`` of the item's words come in the same order
-    nearby, or at least ``reworded`` and all words of the answer. Null and empty texts
-    have none.
+    nearby, or at least ``reworded`` and all words of the answer; an item of fewer than
+    REWORDED_WORDS words only as a whole. Stretches that seem to hold ``least_share`` of an
+    item are looked into. Null and empty texts have none.
     """
     keep_batches_small(docs.sparkSession)
 
@@ -211,7 +258,7 @@ def find_passages(docs: DataFrame, finder: PassageFinder, least_cosine: float =
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([
-                [{"item_id": i, "cosine": c, "matched": m} for i, (c, m) in finder.find(text, least_cosine, copied, reworded).items()]
+                [{"item_id": i, "cosine": c, "matched": m} for i, (c, m) in finder.find(text, least_share, copied, reworded).items()]
                 for text in texts])
 
     own = [c for c in docs.columns if c not in ("text", "item_id", "cosine", "matched")]

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from ratingflow.llm import decontaminate as d
 
 
@@ -61,3 +63,28 @@ def test_long_items_are_found_whole(spark):
     found = d.find_passages(table, d.build_finder(table, benchmark)).collect()
     assert {(row.doc_id, row.item_id) for row in found} == {(i, i) for i, _ in items}
     assert all(row.matched == 1 for row in found)
+
+
+def test_copies_of_short_items_are_found_and_not_their_words_elsewhere(spark):
+    rng = random.Random(12)
+    words = ["".join(rng.choices("aeioubcdfgklmnprst", k=rng.randint(3, 8))) for _ in range(400)]
+    prose = lambda n: rng.choices(words, weights=range(1, 401), k=n)
+    items = [(i, prose(4 + i % 9)) for i in range(1200)]
+    docs = [(i, prose(rng.randint(0, 90)) + text + prose(80)) for i, text in items] + [(2000 + i, prose(300)) for i in range(100)]
+    table = spark.createDataFrame([(i, " ".join(text)) for i, text in docs], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(text), "not there") for i, text in items], "item_id long, text string, answer string")
+    found = {(row.doc_id, row.item_id) for row in d.find_passages(table, d.build_finder(table, benchmark)).collect()}
+    expected = {(i, j) for i, text in docs for j, item in items if len(item) < d.REWORDED_WORDS and d._contains(text, item)}
+    missed = expected - found
+    assert len(missed) <= len(expected) // 100
+    assert {pair for pair in found if len(items[pair[1]][1]) < d.REWORDED_WORDS} <= expected
+
+
+def test_main_directions_are_those_of_an_exact_decomposition(spark):
+    rng = np.random.default_rng(3)
+    matrix = (rng.normal(size=(60, 5)) * [9, 7, 5, 3, 2]) @ rng.normal(size=(5, 2000)) + rng.normal(size=(60, 2000)) * 0.01
+    rows = [(list(range(2000)), row.tolist()) for row in matrix]
+    passages = spark.createDataFrame(rows, "ids array<int>, values array<double>").repartition(3)
+    found = d.main_directions(passages, 60, 2000, rank=5)
+    exact = np.linalg.svd(matrix, full_matrices=False)[2][:5]
+    assert found.shape == (2000, 5) and np.allclose(np.linalg.norm(exact @ found, axis=1), 1, atol=1e-3)
