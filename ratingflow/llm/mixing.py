@@ -26,7 +26,11 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple[str,
     top; others weigh 1. No leaf gets more than ``max_epochs`` times its tokens. The
     total is ``total_tokens``, or all tokens there are, unless the tree holds less.
     """
-    size = F.col("tokens") * F.lit(float(max_epochs))
+    # Leaves below a branch of weight 0 get nothing, so they hold nothing for the branches above.
+    reached = F.lit(True)
+    for depth in range(1, len(levels) + 1):
+        reached = reached & (_weight(levels[:depth], weights) > 0)
+    size = F.when(reached, F.col("tokens") * F.lit(float(max_epochs))).otherwise(0.0)
     budgets = leaves.agg(F.least(F.lit(total_tokens) if total_tokens is not None else F.sum("tokens"), F.sum(size)).alias("budget"))
     for depth in range(1, len(levels) + 1):
         path = levels[:depth]

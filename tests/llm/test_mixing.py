@@ -16,6 +16,12 @@ def test_shortage_goes_to_siblings_before_ancestors(spark):
                                  ("c", "x"): 700 / 3, ("d", "x"): 0})
 
 
+def test_leaves_without_weight_hold_nothing_for_their_branch(spark):
+    leaves = spark.createDataFrame([("a", "x", 100.0), ("a", "y", 900.0), ("b", "x", 1500.0)], "domain string, lang string, tokens double")
+    got = {(r.domain, r.lang): r.budget for r in leaf_budgets(leaves, ["domain", "lang"], {("a", "y"): 0}, total_tokens=1000, max_epochs=1).collect()}
+    assert got == pytest.approx({("a", "x"): 100, ("a", "y"): 0, ("b", "x"): 900})
+
+
 def mix(docs, **options):
     return mix_to_weights(docs, {"kind": F.col("kind")}, {("p",): 3}, F.col("n"), **options)
 
