@@ -155,6 +155,6 @@ def judge_texts(docs: DataFrame, least_probability: float = 0.5, rules: tuple[Ru
     features = stage(text_features(docs), "text-features")
     votes = features.select("*", *(rule.vote() for rule in rules))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    trust = estimate_trust(votes.where(~failed), rules)
+    trust = estimate_trust(votes, rules)
     return votes.withColumn("base_failed", failed).withColumn("quality", trust.probability()).withColumn(
         "kept", ~F.col("base_failed") & (F.col("quality") >= least_probability))
