@@ -7,6 +7,7 @@ addresses), and boosted trees judge each by its format and context.
 """
 
 import re
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,7 +21,8 @@ from ratingflow.llm.common import keep_batches_small
 KINDS = ("email", "ip", "card", "phone")
 STRICT = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # Begins at the first digit of a number and takes it whole, so that long ones cost no more.
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -78,6 +80,25 @@ def ordered(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+class Taken:
+    """Stretches of a text that are spoken for, apart from each other and in order."""
+
+    def __init__(self, spans: list[Span] = ()):
+        self.spans = []
+        for span in sorted(spans, key=lambda span: span[1:]):
+            if self.spans and span[1] < self.spans[-1][1]:  # as of two kinds
+                self.spans[-1] = (self.spans[-1][0], max(span[2], self.spans[-1][1]))
+            else:
+                self.spans.append(span[1:])
+
+    def meets(self, span: Span) -> bool:
+        at = bisect_left(self.spans, (span[2],))
+        return at > 0 and self.spans[at - 1][1] > span[1]
+
+    def add(self, span: Span) -> None:
+        insort(self.spans, span[1:])
+
+
 def _numbers(text: str) -> Iterator[Span]:
     """Every run of neighbouring digit groups with as many digits as a card or a phone
     number has, with a bracket or plus sign before it."""
@@ -219,8 +240,9 @@ def examples_of(text: str) -> list[tuple[list[float], int]]:
             for span in candidates(twice):
                 if span[1] < len(before) + 2 * len(form) + 1 and span[2] > len(before):
                     rows.append((features(twice, span), int(span[0] == kind and twice[span[1]:span[2]] == form)))
+    plain = Taken(strict)
     for span in candidates(text):
-        if not any(start < span[2] and span[1] < end for _, start, end in strict):
+        if not plain.meets(span):
             rows.append((features(text, span), 0))
     return rows
 
@@ -251,15 +273,18 @@ def learn_personal_data(docs: DataFrame, max_documents: int = 4000) -> BoostedTr
 def further_spans(text: str, strict: list[Span], model: BoostedTrees) -> list[Span]:
     """Candidates that the trees accept, the likeliest first where they overlap, and
     none that overlaps a strict match."""
-    free = [s for s in candidates(text) if not any(start < s[2] and s[1] < end for _, start, end in strict)]
+    plain = Taken(strict)
+    free = [span for span in candidates(text) if not plain.meets(span)]
     if not free or not model.trees:
         return []
-    chances, taken = model.probability(np.array([features(text, s) for s in free])), []
+    chances, accepted, taken = model.probability(np.array([features(text, s) for s in free])), [], Taken()
     for i in np.argsort(-chances, kind="stable"):
-        span = free[i]
-        if chances[i] >= model.limit and not any(start < span[2] and span[1] < end for _, start, end in taken):
-            taken.append(span)
-    return taken
+        if chances[i] < model.limit:
+            break
+        if not taken.meets(free[i]):
+            taken.add(free[i])
+            accepted.append(free[i])
+    return accepted
 
 
 def find_personal_data(docs: DataFrame, model: BoostedTrees) -> DataFrame:

@@ -51,3 +51,11 @@ def test_trees_choose_among_overlapping_candidates():
     assert chosen("in 2019 (415) 555-0100 was new") == ["(415) 555-0100"]
     assert chosen("write to john at example.com today") == ["john at example.com"]
     assert chosen("host 10[.]0[.]0[.]1 is down") == ["10[.]0[.]0[.]1"]
+
+
+def test_very_long_texts_take_time_in_proportion():
+    model = pii.BoostedTrees([([(0, 0.5)] * 3, [0.0] * 4)], start=5.0)  # takes every candidate
+    assert pii.strict_spans("7" * 1_000_000) == []
+    text = " ".join(f"+1 415 555 {i:04d} or 415-555-{i:04d}," for i in range(9_999))
+    strict = pii.strict_spans(text)
+    assert len(strict) == 9_999 and len(pii.further_spans(text, strict, model)) == 9_999
