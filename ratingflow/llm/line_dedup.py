@@ -9,6 +9,7 @@ soon as there are enough of them, so that the number of runs stays small.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,6 @@ class LineRuns:
         self.spark, self.folder = spark, folder
         self.min_documents, self.fan_in = min_documents, fan_in
         self.runs = list(runs or [])
-        self._written = len(self.runs)
 
     def add(self, counts: DataFrame) -> None:
         """Add a batch's (line, documents) rows, then compact full levels."""
@@ -55,9 +55,8 @@ class LineRuns:
         return self.spark.read.schema("line binary, documents long").parquet(*(path for _, path in runs))
 
     def _write(self, level: int, counts: DataFrame) -> None:
-        path = f"{self.folder}/run-{self._written:06d}-level-{level}"
+        path = f"{self.folder}/level-{level}-{uuid.uuid4().hex}"
         counts.select("line", "documents").sort("line").write.parquet(path)
-        self._written += 1
         self.runs.append((level, path))
 
 

@@ -49,3 +49,14 @@ def test_runs_are_compacted_and_settled_lines_left_out(spark, scratch):
     assert runs.common().collect() == [(b"often",)]
     stored = {bytes(row.line): row.documents for row in spark.read.parquet(runs.runs[0][1]).collect()}
     assert stored[b"often"] < 20 and stored[b"sometimes"] == 4
+
+
+def test_saved_index_is_continued_in_its_folder(spark, scratch):
+    counts = lambda *rows: spark.createDataFrame([(bytearray(line), n) for line, n in rows], "line binary, documents long")
+    first = LineRuns(spark, scratch, min_documents=3, fan_in=2)
+    for _ in range(3):
+        first.add(counts((b"a", 1), (b"b", 1)))
+    later = LineRuns(spark, scratch, min_documents=5, fan_in=2, runs=first.runs)
+    for _ in range(2):
+        later.add(counts((b"a", 1), (b"c", 1)))
+    assert [bytes(row.line) for row in later.common().collect()] == [b"a"]
