@@ -7,8 +7,9 @@ letters; learning adds a backward pass (expectation-maximisation).
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -21,9 +22,9 @@ from ratingflow.llm.common import keep_batches_small
 
 UNDETERMINED = "und"
 WORD_START = "▁"
-# Longer runs of letters are scored in stretches of this length.
-MAX_LETTERS = 24
-_LETTERS = regex.compile(r"\p{L}{1,%d}" % MAX_LETTERS)
+# Sums for longer words are kept as logarithms, as they would be too small for a number.
+PLAIN_LETTERS = 24
+_LETTERS = regex.compile(r"\p{L}+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # Makes the leading bits of hashes of short strings differ.
 _SPREAD = np.uint64(0xBF58476D1CE4E5B9)
@@ -110,11 +111,28 @@ class LanguageModel:
             sums[end, has] += sums[start, has] * self.probabilities[rows]
         return sums
 
+    def _log_sums(self, shape: tuple[int, ...], segments: Iterable, backward: bool = False) -> np.ndarray:
+        """Logarithms of the forward sums at each place, or of the backward sums; segments come
+        in the order in which these build on each other."""
+        sums = np.zeros(shape)
+        here, before = (0, 1) if backward else (1, 0)
+        for place, own in groupby(segments, key=lambda segment: segment[here]):
+            base = sums[place + 1 if backward else place - 1]
+            total = np.zeros(shape[1:])
+            for segment in own:
+                has, rows = segment[2:]
+                total[has] += np.exp(sums[segment[before], has] - base[has]) * self.probabilities[rows]
+            sums[place] = base + np.log(total)
+        return sums
+
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """Log-probability of each word (up to MAX_LETTERS letters) in each language."""
+        """Log-probability of each word in each language."""
         scores = np.zeros((len(words), len(self.languages)))
         for at, own in _by_length(words):
-            scores[at] = np.log(self._forward(own, self._segments(own))[-1])
+            if len(own[0]) > PLAIN_LETTERS:
+                scores[at] = self._log_sums((len(own[0]) + 2, *scores[at].shape), self._segments(own))[-1]
+            else:
+                scores[at] = np.log(self._forward(own, self._segments(own))[-1])
         return scores
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
@@ -141,6 +159,9 @@ class LanguageModel:
         expected = np.zeros_like(self.probabilities)
         for at, own in _by_length(words):
             segments = list(self._segments(own))
+            if len(own[0]) > PLAIN_LETTERS:
+                self._expect_long(len(own[0]) + 2, segments, counts[at], expected)
+                continue
             forward = self._forward(own, segments)
             backward = np.zeros_like(forward)
             backward[-1] = counts[at] / forward[-1]
@@ -151,16 +172,26 @@ class LanguageModel:
                     expected[:, k] += np.bincount(rows, forward[start, has, k] * passed[:, k], len(expected))
         return LanguageModel(self.languages, self.pieces, _smoothed(expected), self.prior)
 
+    def _expect_long(self, places: int, segments: list, counts: np.ndarray, expected: np.ndarray) -> None:
+        """Add how often each piece is expected in long words of one length."""
+        shape = (places, *counts.shape)
+        forward = self._log_sums(shape, segments)
+        backward = self._log_sums(shape, sorted(segments, key=lambda segment: -segment[0]), backward=True)
+        for start, end, has, rows in segments:
+            share = np.exp(forward[start, has] + backward[end, has] - forward[-1, has]) * self.probabilities[rows]
+            np.add.at(expected, rows, share * counts[has])
+
 
 def _smoothed(counts: np.ndarray) -> np.ndarray:
     counts = counts + 0.01
     return counts / counts.sum(0)
 
 
-def _by_length(words: list[str], most: int = 50_000) -> Iterator[tuple[np.ndarray, list[str]]]:
+def _by_length(words: list[str], most_letters: int = 1_000_000) -> Iterator[tuple[np.ndarray, list[str]]]:
     lengths = np.array([len(word) for word in words])
     for length in np.unique(lengths):
         same = np.flatnonzero(lengths == length)
+        most = max(1, most_letters // int(length))
         for i in range(0, len(same), most):
             yield same[i:i + most], [words[j] for j in same[i:i + most]]
 

@@ -38,3 +38,21 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert found[903][0] in ("aa", "bb")  # one run of 15,000 letters
     untrained = language.learn_languages(docs.limit(0), language.read_pieces())
     assert {row.lang_pred for row in language.identify_language(docs, untrained).collect()} == {"und"}
+
+
+def test_long_words_are_scored_whole(monkeypatch):
+    pieces = ["▁a", "ab", "ba", "bab", "a", "b"]
+    rng = np.random.default_rng(5)
+    model = language.LanguageModel(["x", "y"], pieces, rng.random((len(pieces) + 1, 2)) / 3, np.array([0.5, 0.5]))
+    word = "abbab" * 12
+    for k in (0, 1):
+        sums = [1.0]  # by number of code points, the word-start mark included
+        for end in range(1, len(word) + 2):
+            own = ("▁" + word)[:end]
+            fits = [(i, p) for i, p in enumerate(pieces) if own.endswith(p)] or [(len(pieces), own[-1])]
+            sums.append(sum(sums[end - len(p)] * model.probabilities[i, k] for i, p in fits))
+        assert np.isclose(model.word_scores([word])[0, k], math.log(sums[-1]))
+    words, counts = ["ab", "babab", "abba", "bbaba"], np.array([[3.0, 1], [1, 2], [0, 5], [2, 2]])
+    usual = model.relearned(words, counts).probabilities
+    monkeypatch.setattr(language, "PLAIN_LETTERS", 0)
+    assert np.allclose(model.relearned(words, counts).probabilities, usual)
