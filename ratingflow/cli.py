@@ -33,10 +33,13 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--ratings-topic", required=True)
     p.add_argument("--alert-topic", required=True)
     p.add_argument("--starting-offsets", default="latest")
+    p.add_argument("--source-option", action="append", default=[], metavar="NAME=VALUE",
+                   help="option of Spark's Kafka reader, such as minPartitions, maxOffsetsPerTrigger or kafka.group.id")
     p.add_argument("--catalog", required=True, help="headerless id,year,title CSV file")
     p.add_argument("--checkpoint-root", required=True,
                    help="shared folder; one checkpoint subfolder per query and mode")
     p.add_argument("--table-path", help="folder of the keyed rollup table")
+    p.add_argument("--report-path", help="folder in which to keep the latest-results report (with --table-path)")
     p.add_argument("--jdbc-url", help="SQL database holding the keyed rollup table")
     p.add_argument("--jdbc-table", default="movie_ratings")
     p.add_argument("--jdbc-user", default=os.environ.get("RATINGFLOW_JDBC_USER"))
@@ -64,6 +67,10 @@ def settings(argv: list[str] | None = None) -> tuple[argparse.Namespace, AlertPr
         raise SystemExit(str(error)) from error
     if not args.table_path and not args.jdbc_url:
         raise SystemExit("give --table-path or --jdbc-url for the rollup table")
+    if args.report_path and args.jdbc_url:
+        raise SystemExit("--report-path follows the table in --table-path, not one in a database")
+    if any("=" not in option for option in args.source_option):
+        raise SystemExit("--source-option is NAME=VALUE")
     return args, preset
 
 
@@ -80,11 +87,12 @@ def main(argv: list[str] | None = None) -> None:
     else:
         table = KeyedRollupTable(args.table_path)
     messages = kafka_stream(spark, args.kafka_servers, args.ratings_topic,
-                            starting_offsets=args.starting_offsets)
+                            starting_offsets=args.starting_offsets,
+                            **dict(option.split("=", 1) for option in args.source_option))
     catalog = scan_catalog(read_catalog_file(spark, args.catalog))
     jobs.run_rating_engine(messages, catalog, table, args.checkpoint_root, args.mode, preset,
                            kafka_servers=args.kafka_servers, alert_topic=args.alert_topic,
-                           partitions=args.state_partitions)
+                           partitions=args.state_partitions, report_path=args.report_path)
 
 
 if __name__ == "__main__":

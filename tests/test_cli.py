@@ -13,7 +13,8 @@ def test_defaults_are_the_frequent_preset_in_early_mode():
     assert (preset.window_days, preset.min_count, preset.min_mean) == (1, 2, 2.0)
 
 
-@pytest.mark.parametrize("extra", [["--mode", "A"], ["--window-days", "0"], ["--mode", "C"]])
+@pytest.mark.parametrize("extra", [["--mode", "A"], ["--window-days", "0"], ["--mode", "C"], ["--source-option", "minPartitions"],
+                                   ["--jdbc-url", "jdbc:none", "--report-path", "/shared/report"]])
 def test_bad_settings_are_refused_before_starting(extra):
     with pytest.raises(SystemExit):
         cli.settings(BASE + extra)
