@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.parsing import decode_text, rating_columns, split_fields
 from ratingflow.operators import alerts, catalog as cat, constraints, merge, ratings as rt
-from ratingflow.operators import raters, reports, rollup as ru, topic_audit
+from ratingflow.operators import raters, recommend, reports, rollup as ru, surges, topic_audit
 from ratingflow.session import new_run_folder, use_utc
 from ratingflow.sources.tables import (
     ANOMALY_FEED, MOVIE_TITLES, NEXT_MOVIE_TITLES, RATING_FILES, RATING_MESSAGES, ROLLUP_STORE, read_table,
@@ -203,10 +203,34 @@ def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return raters.rating_prediction(parsed_ratings(spark, folder), title_catalog(spark, folder))
 
 
+def _current_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return current_values(newest_day(rating_arrivals(_messages(spark, folder))))
+
+
 def rater_adjusted_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Mean ratings of the items, corrected for harsh raters and few ratings."""
-    current = current_values(newest_day(rating_arrivals(_messages(spark, folder))))
-    return raters.rater_adjusted_scores(current, title_catalog(spark, folder))
+    return raters.rater_adjusted_scores(_current_ratings(spark, folder), title_catalog(spark, folder))
+
+
+def similar_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """For each item the ten items most often liked by the same raters."""
+    return recommend.similar_titles(_current_ratings(spark, folder), title_catalog(spark, folder))
+
+
+def title_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each rater ten items that they haven't rated yet, from those that they like.
+    The current ratings and the similar items are written to the session's shared folder,
+    as both are read more than once."""
+    path = new_run_folder(spark, "recommendations")
+    _current_ratings(spark, folder).write.parquet(f"{path}/current")
+    current, catalog = spark.read.parquet(f"{path}/current"), title_catalog(spark, folder)
+    recommend.similar_titles(current, catalog).write.parquet(f"{path}/similar")
+    return recommend.title_recommendations(current, spark.read.parquet(f"{path}/similar"), catalog)
+
+
+def rating_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which an item gets far more ratings than usual for it."""
+    return surges.rating_surges(parsed_ratings(spark, folder), title_catalog(spark, folder))
 
 
 # --- sliding windows and alerts ------------------------------------------------------

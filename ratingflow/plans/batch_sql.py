@@ -452,3 +452,48 @@ STORED_TITLE_REFRESH_SQL = f"""WITH {NEXT_CATALOG}
 SELECT window_start, movie_id, CASE WHEN length(n.title) <= 128 THEN n.title ELSE s.title END AS title,
        rating_count, rating_sum, unique_rating_count
 FROM rollup_store s LEFT JOIN next_catalog n ON {_int('s.movie_id')} = n.item_id"""
+
+# Each rater's current rating per item.
+CURRENT = f"""WITH usable AS (
+  SELECT m."timestamp" AS ts, p.* FROM (WITH {PARSED} SELECT * FROM parsed) p
+  JOIN rating_messages m ON m."partition" = p."partition" AND m."offset" = p."offset"
+  WHERE rated_at IS NOT NULL AND item_id IS NOT NULL AND user_id IS NOT NULL AND rating BETWEEN 1 AND 5
+), firsts AS (
+  SELECT user_id, item_id, rated_at, rating, min((ts, "partition", "offset")) AS first FROM usable GROUP BY ALL
+)
+SELECT user_id, item_id, rating, rated_at FROM firsts
+QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, first DESC) = 1"""
+
+_SIMILAR = f"""current AS ({CURRENT}), {CATALOG}, likes AS (
+  SELECT user_id, item_id FROM current JOIN catalog USING (item_id) WHERE rating >= 4
+), likers AS (SELECT item_id, count(*) AS n FROM likes GROUP BY 1), pairs AS (
+  SELECT a.item_id, b.item_id AS similar_id, count(*) AS shared_raters
+  FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY 1, 2
+), similar_items AS (
+  SELECT p.item_id, row_number() OVER (PARTITION BY p.item_id ORDER BY shared_raters / (a.n + b.n - shared_raters) DESC, similar_id) AS position,
+         similar_id, c.title AS similar_title, shared_raters, shared_raters / (a.n + b.n - shared_raters) AS similarity
+  FROM pairs p JOIN likers a ON a.item_id = p.item_id JOIN likers b ON b.item_id = similar_id
+  JOIN catalog c ON c.item_id = similar_id QUALIFY position <= 10
+)"""
+
+SIMILAR_TITLES_SQL = f"""WITH {_SIMILAR} SELECT * FROM similar_items"""
+
+TITLE_RECOMMENDATIONS_SQL = f"""WITH {_SIMILAR}, points AS (
+  SELECT user_id, similar_id AS item_id, CAST(sum(11 - position) AS BIGINT) AS score
+  FROM likes JOIN similar_items USING (item_id) GROUP BY 1, 2
+)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS position, item_id, title, score
+FROM points ANTI JOIN current USING (user_id, item_id) JOIN catalog USING (item_id) QUALIFY position <= 10"""
+
+RATING_SURGES_SQL = f"""WITH {PARSED}, {CATALOG}, daily AS (
+  SELECT CAST(rated_at AS DATE) AS day, item_id, any_value(title) AS title, count(*) AS n, sum(rating) AS total, count(rating) AS rated
+  FROM {_CATALOG_RATINGS} GROUP BY 1, 2
+), compared AS (
+  SELECT *, min(day) OVER (PARTITION BY item_id) AS first_day, coalesce(sum(n) OVER before, 0) AS usual,
+         coalesce(sum(n * n) OVER before, 0) AS squares, sum(total) OVER before AS usual_total, sum(rated) OVER before AS usual_rated
+  FROM daily WINDOW before AS (PARTITION BY item_id ORDER BY day RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+SELECT day, item_id, title, n AS rating_count, usual / 30 AS usual_count, total / nullif(rated, 0) AS rating_mean,
+       usual_total / nullif(usual_rated, 0) AS usual_mean
+FROM compared
+WHERE day - first_day >= 30 AND 30 * n > usual AND (30 * n - usual) ** 2 > 9 * greatest(900, 30 * squares - usual * usual)"""

@@ -19,7 +19,7 @@ from ratingflow.operators.catalog import scan_catalog
 from ratingflow.operators.merge import merge_preview
 from ratingflow.operators.ratings import parse_rating_messages, scan_rating_file_lines
 from ratingflow.operators.rollup import FREQUENT, QUIET, AlertPreset
-from ratingflow.plans.batch import accepted_rollup_rows
+from ratingflow.plans.batch import accepted_rollup_rows, next_catalog
 from ratingflow.session import existing_paths, keep_all_progress, new_run_folder, use_rocksdb_state, use_utc
 from ratingflow.sources.files import stream_rating_folder
 from ratingflow.sources.tables import ANOMALY_FEED, MOVIE_TITLES, RATING_FILES, RATING_MESSAGES, read_table, table_path
@@ -27,6 +27,7 @@ from ratingflow.sources.topic import after_offsets, latest_offsets, message_file
 from ratingflow.streaming import jobs
 from ratingflow.streaming.current import CurrentRatings, start_current_ratings
 from ratingflow.streaming.history import load_history
+from ratingflow.streaming.retitling import RetitledRollup
 from ratingflow.streaming.sinks import AlertFolder, KeyedRollupTable
 
 PROGRESS_SCHEMA = T.StructType([
@@ -163,6 +164,20 @@ def rollup_stream_with_history(spark: SparkSession, folder: str, run: str | None
     return table.read(spark)
 
 
+def rollup_stream_catalog_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The rollup table of the ratings topic after a new title catalog was delivered while the
+    stream was running."""
+    run = new_run_folder(spark, "rollup-retitled")
+    rollup = RetitledRollup(os.path.join(run, "rollup"))
+    rollup.titles.deliver(_catalog(spark, folder), 0)
+    query = rollup.start(parse_rating_messages(message_stream(spark, folder)), os.path.join(run, "checkpoint"), jobs.BOUNDED)
+    try:
+        rollup.titles.deliver(next_catalog(spark, folder), 1)
+    finally:
+        jobs.await_queries([query], bounded=True)
+    return rollup.read(spark)
+
+
 def current_ratings(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Each rater's current rating per item, kept from the ratings topic. Calling it again with
     the same ``run`` folder resumes the job."""

@@ -47,12 +47,11 @@ SELECT CAST(row_number() OVER (ORDER BY {b._NEWEST_ORDER}) AS INTEGER) AS positi
        {b._report_line()} AS line
 FROM fresh ORDER BY position LIMIT 50"""
 
-CURRENT_RATINGS_SQL = f"""WITH usable AS (
-  SELECT m."timestamp" AS ts, p.* FROM (WITH {PARSED} SELECT * FROM parsed) p
-  JOIN rating_messages m ON m."partition" = p."partition" AND m."offset" = p."offset"
-  WHERE rated_at IS NOT NULL AND item_id IS NOT NULL AND user_id IS NOT NULL AND rating BETWEEN 1 AND 5
-), firsts AS (
-  SELECT user_id, item_id, rated_at, rating, min((ts, "partition", "offset")) AS first FROM usable GROUP BY ALL
-)
-SELECT user_id, item_id, rating, rated_at FROM firsts
-QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, first DESC) = 1"""
+CURRENT_RATINGS_SQL = b.CURRENT
+
+# A new title replaces the old one if the table takes it; items missing from either catalog stay.
+ROLLUP_STREAM_CATALOG_UPDATE_SQL = f"""WITH {PARSED}, {CATALOG.replace("catalog AS", "old_catalog AS")}, {b.NEXT_CATALOG}, catalog AS (
+  SELECT item_id, CASE WHEN length(n.title) <= 128 THEN n.title ELSE coalesce(o.title, n.title) END AS title
+  FROM old_catalog o FULL JOIN next_catalog n USING (item_id)
+), {ROLLUP}, {SPLIT}
+SELECT * FROM fresh"""

@@ -26,14 +26,6 @@ CATALOG_LINE = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-# The four positional fields of a rating line: date, item, user, rating.
-RATING_CSV_FIELDS = T.StructType([
-    T.StructField("date_field", T.StringType()),
-    T.StructField("item_field", T.StringType()),
-    T.StructField("user_field", T.StringType()),
-    T.StructField("rating_field", T.StringType()),
-])
-
 RATING = T.StructType([
     T.StructField("rated_at", T.TimestampType()),
     T.StructField("item_id", T.IntegerType()),

@@ -107,9 +107,11 @@ def test_catalog_and_rating_files_read_from_disk(spark, scratch):
         handle.write('date,movie,user,rating\n2024-01-01,1,"u1,5\n2024-01-02, 2 ,u2,4\r\n\n2024-01-03,3\n')
     with open(os.path.join(landing, "b.csv"), "w", encoding="utf-8") as handle:
         handle.write("2024-01-09,9,u9,1\n2024-01-04,4,u4,3,extra\n")
+    with open(os.path.join(landing, "c.csv"), "w", encoding="utf-8") as handle:
+        handle.write("\n2024-01-05,5,u\r5,2\n2024-01-06,6,u6,1")
     rows = sorted((r.rated_at.day, r.item_id, r.rating) for r in read_rating_folder(spark, landing).collect())
-    # Quotes have no meaning: "u1 is the user and 5 the rating.
-    assert rows == [(1, 1, 5), (2, 2, 4), (3, 3, None), (4, 4, 3)]
+    # Quotes have no meaning: "u1 is the user and 5 the rating. A blank first line is the one dropped.
+    assert rows == [(1, 1, 5), (2, 2, 4), (3, 3, None), (4, 4, 3), (5, 5, 2), (6, 6, 1)]
 
 
 def test_landing_lines_drop_each_files_first_line(spark, scratch):
