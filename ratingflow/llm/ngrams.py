@@ -8,8 +8,13 @@ Pairs are far too many for one machine. The corpus is cut into blocks; each bloc
 for the counts of its distinct pairs and words, packed by ranges of their hashes, and
 gets the corpus-wide counts back in the same order. So a word that is everywhere is
 sent once per block, not once per occurrence.
+
+A block never sends more than FAN_OUT messages of a kind. With more blocks than that, those
+of one group first add up what they ask for, and the groups go on with narrower ranges. The
+number of messages so grows in proportion to the blocks (times the number of such levels).
 """
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +28,7 @@ from pyspark.sql import functions as F
 from ratingflow.llm.common import keep_batches_small, stage
 
 BLOCK_TOKENS = 1_500_000
+FAN_OUT = 256
 END = 0  # stands for the end of a text, and before its first word
 CONTEXT_SIZES = 32
 _STEPS = 8  # histogram cells per doubling of a ratio
@@ -49,11 +55,11 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
 
 def _blocks(docs: DataFrame) -> DataFrame:
     """Tokenised blocks of up to about BLOCK_TOKENS tokens. Held-out documents (column
-    ``tuning``) have blocks of their own."""
+    ``tuning``) have blocks of their own, with odd numbers."""
     schema = "block long, tuning boolean, train_tokens long, ids binary, learn binary, ends binary, words binary, tokens binary"
 
     def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = TaskContext.get().partitionId() << 24
+        number = TaskContext.get().partitionId() << 24  # even
         open_blocks = {True: [], False: []}
 
         def close(tuning: bool) -> pd.DataFrame:
@@ -62,9 +68,9 @@ def _blocks(docs: DataFrame) -> DataFrame:
             ids, learn, hashes = zip(*rows)
             words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
             sizes = np.array([len(h) for h in hashes])
-            number += 1
+            number += 2
             return pd.DataFrame([(
-                number, tuning, int(sizes[np.array(learn)].sum()), "\n".join(ids).encode(), _pack(np.array(learn, np.uint8)),
+                number + tuning, tuning, int(sizes[np.array(learn)].sum()), json.dumps(ids).encode(), _pack(np.array(learn, np.uint8)),
                 _pack(np.cumsum(sizes)), words.tobytes(), _pack(tokens.astype(np.uint32)))], columns=[c.split()[0] for c in schema.split(", ")])
 
         for batch in batches:
@@ -85,7 +91,7 @@ class Block:
     """A block's tokens, and its distinct words and pairs with their own counts."""
 
     def __init__(self, row):
-        self.ids, self.learn = bytes(row.ids).decode().split("\n"), _unpack(row.learn, np.uint8).astype(bool)
+        self.ids, self.learn = json.loads(bytes(row.ids)), _unpack(row.learn, np.uint8).astype(bool)
         self.ends, self.words = _unpack(row.ends, np.int64), np.frombuffer(row.words, np.uint64)
         self.tokens = _unpack(row.tokens, np.uint32)
         self.before = np.r_[np.uint32(np.searchsorted(self.words, END)), self.tokens[:-1]]
@@ -100,34 +106,80 @@ class Block:
         self.pair_counts = np.bincount(self.pair_of[counted], minlength=len(self.pairs))
 
 
+MESSAGE = "block long, kind int, part long, keys binary, counts binary"
+
+
+def _messages(block: int, kind: int, keys: np.ndarray, counts: np.ndarray, part: int, of: int, pieces: int) -> pd.DataFrame:
+    """Sorted keys and their counts, all in range ``part`` of ``of`` equal ranges of hashes, as
+    one message for each of ``pieces`` narrower ranges that has any."""
+    parts = range(part * pieces, (part + 1) * pieces)
+    cuts = np.searchsorted(keys, np.array([at * 2**64 // (of * pieces) for at in parts[1:]], np.uint64))
+    return pd.DataFrame([
+        (block, kind, at, own.tobytes(), _pack(n.astype(np.uint64)))
+        for at, own, n in zip(parts, np.split(keys, cuts), np.split(counts, cuts)) if len(own)
+    ], columns=[column.split()[0] for column in MESSAGE.split(", ")])
+
+
 def _requests(blocks: DataFrame, ranges: int) -> DataFrame:
-    """A row per block, kind of key and range of hashes: keys, and the block's counts."""
+    """A message per block, kind of key and range of hashes: keys, and the block's counts."""
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        limits = np.array([part * 2**64 // ranges for part in range(1, ranges)], np.uint64)
         for batch in batches:
             for row in batch.itertuples(index=False):
                 block = Block(row)
-                for kind, keys, counts in ((0, block.words, block.word_counts), (1, block.pairs, block.pair_counts)):
-                    cuts = np.searchsorted(keys, limits)
-                    yield pd.DataFrame([
-                        (row.block, kind, part, own.tobytes(), _pack(n.astype(np.uint32)))
-                        for part, (own, n) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))) if len(own)
-                    ], columns=["block", "kind", "part", "keys", "counts"])
+                yield _messages(row.block, 0, block.words, block.word_counts, 0, 1, ranges)
+                yield _messages(row.block, 1, block.pairs, block.pair_counts, 0, 1, ranges)
+
+    return blocks.mapInPandas(ask, MESSAGE)
+
+
+def _added_up(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of messages, the place of each asked key among them, and total counts."""
+    keys = np.concatenate([np.frombuffer(k, np.uint64) for k in rows["keys"]])
+    counts = np.concatenate([_unpack(c, np.uint64) for c in rows["counts"]])
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, place, np.bincount(place, counts, len(distinct)).astype(np.uint64)
 
-    return blocks.mapInPandas(ask, "block long, kind int, part int, keys binary, counts binary")
+
+ANSWER = "block long, kind int, part long, known long, totals binary"
+
+
+def _answers(rows: pd.DataFrame, place: np.ndarray, totals: np.ndarray, known: int) -> pd.DataFrame:
+    """Total counts for messages of one range, in the order they were asked. The first
+    answer says how many keys of the range are known at all."""
+    ends = np.cumsum([len(k) // 8 for k in rows["keys"]])[:-1]
+    return pd.DataFrame({
+        "block": rows["block"], "kind": rows["kind"], "part": rows["part"],
+        "known": np.r_[known, np.zeros(len(rows) - 1, np.int64)], "totals": [_pack(a) for a in np.split(totals[place], ends)]})
 
 
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """Total counts for all requests of one range, in the order they were asked."""
-    keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
-    counts = np.concatenate([_unpack(c, np.uint32) for c in rows["counts"]])
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, counts, len(distinct)).astype(np.uint64)
-    known = np.zeros(len(rows), np.int64)
-    known[0] = np.count_nonzero(totals)
-    answers = np.split(totals[place], np.cumsum([len(k) for k in keys])[:-1])
-    return pd.DataFrame({"block": rows["block"], "kind": rows["kind"], "part": rows["part"],
-                         "known": known, "totals": [_pack(a) for a in answers]})
+    _, place, totals = _added_up(rows)
+    return _answers(rows, place, totals, np.count_nonzero(totals))
+
+
+def _corpus_counts(requests: DataFrame, askers: int, ranges: int) -> DataFrame:
+    """Answers to all messages of ``askers`` blocks, whose hashes are cut into ``ranges``."""
+    if askers <= FAN_OUT:
+        return requests.groupBy("kind", "part").applyInPandas(_answer, ANSWER)
+    groups = -(-askers // FAN_OUT)
+    pieces = min(groups, FAN_OUT)
+    requests = stage(requests, "token-requests").withColumn("group", F.pmod(F.xxhash64("block", F.lit(askers)), F.lit(groups)))
+
+    def ask_together(rows: pd.DataFrame) -> pd.DataFrame:
+        distinct, _, totals = _added_up(rows)
+        first = rows.iloc[0]
+        return _messages(first["group"], first["kind"], distinct, totals, int(first["part"]), ranges, pieces)
+
+    def hand_on(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        _, place, _ = _added_up(rows)
+        answers = answers.sort_values("part")
+        return _answers(rows, place, np.concatenate([_unpack(t, np.uint64) for t in answers["totals"]]), answers["known"].sum())
+
+    key = ["group", "kind", "range"]
+    together = requests.groupBy("group", "kind", "part").applyInPandas(ask_together, MESSAGE)
+    answers = _corpus_counts(together, groups, ranges * pieces).withColumnRenamed("block", "group").withColumn(
+        "range", F.floor(F.col("part") / pieces))
+    return requests.withColumn("range", F.col("part")).groupBy(*key).cogroup(answers.groupBy(*key)).applyInPandas(hand_on, ANSWER)
 
 
 def _with_totals(block: Block, answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -172,10 +224,8 @@ def score_texts(docs: DataFrame, learn: Column, held_out: Column) -> DataFrame:
     keep_batches_small(spark)
     blocks = stage(_blocks(docs.select("doc_id", "text", learn.alias("learn"), (learn & held_out).alias("tuning"))), "token-blocks")
     size = blocks.agg(F.sum("train_tokens").alias("n"), F.count("*").alias("blocks")).first()
-    n, ranges = size.n or 0, max(1, size.blocks or 0)
-    answers = stage(
-        _requests(blocks, ranges).groupBy("kind", "part")
-        .applyInPandas(_answer, "block long, kind int, part int, known long, totals binary"), "token-counts")
+    n, ranges = size.n or 0, min(max(1, size.blocks), FAN_OUT)
+    answers = stage(_corpus_counts(_requests(blocks, ranges), size.blocks, ranges), "token-counts")
     distinct = answers.where("kind = 0").agg(F.sum("known")).first()[0] or 0
 
     def tune(rows: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
@@ -189,9 +239,8 @@ def score_texts(docs: DataFrame, learn: Column, held_out: Column) -> DataFrame:
         found, counts = np.unique(np.c_[sizes, cell][block.counted & (sizes >= 0)], axis=0, return_counts=True)
         return pd.DataFrame({"size": found[:, 0], "cell": found[:, 1], "n": counts})
 
-    tuning = blocks.where("tuning")
     cells = (
-        tuning.groupBy("block").cogroup(answers.join(F.broadcast(tuning.select("block")), "block", "left_semi").groupBy("block"))
+        blocks.where("tuning").groupBy("block").cogroup(answers.where("block % 2 = 1").groupBy("block"))
         .applyInPandas(tune, "size long, cell long, n long").groupBy("size", "cell").agg(F.sum("n").alias("n")))
     weights = mixture_weights([tuple(row) for row in cells.collect()])
 
