@@ -19,6 +19,10 @@ from ratingflow.llm.common import UPPER, WHITE_SPACE, let, stage
 WINDOW_WORDS = 3
 SYMBOLS = "#*$%&|<>"
 _SPLIT = r"[\x20\x09-\x0D]+"
+# Two or more marks in a row, such as *** or !!; dots and dashes are left out, as prose has them.
+_MARK_RUN = r"[!?#*$%&|<>=_~^+@/\\]{2,}"
+# A whole word of letters, with an apostrophe or hyphen inside and one mark after it at most.
+_PLAIN_WORD = r"(?<![^\x20\x09-\x0D])[\p{L}\p{M}'’-]++[.,;:!?]?(?![^\x20\x09-\x0D])"
 
 
 def _words(text: Column) -> Column:
@@ -63,14 +67,16 @@ def text_features(docs: DataFrame) -> DataFrame:
         "doc_id", words.alias("words"), let(lines, lambda x: F.struct(
             F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated"))).alias("lines"),
         F.length(F.translate(text, WHITE_SPACE, "")).alias("word_chars"),
-        removed(SYMBOLS).alias("n_symbols"), removed(UPPER).alias("n_upper"), removed(".!?").alias("n_stops"))
+        removed(SYMBOLS).alias("n_symbols"), removed(UPPER).alias("n_upper"), removed(".!?").alias("n_stops"),
+        F.regexp_count(text, F.lit(_MARK_RUN)).alias("n_mark_runs"), F.regexp_count(text, F.lit(_PLAIN_WORD)).alias("n_plain_words"))
     return counted.select(
         "doc_id", F.col("words.n").cast("long").alias("n_words"),
         F.col("word_chars").cast("long").alias("word_chars"), F.col("n_symbols").cast("long").alias("n_symbols"),
         F.col("lines.repeated").cast("long").alias("n_dup_lines"),
         F.col("words.repeated").cast("long").alias("n_repeat_words"),
         F.col("words.distinct").cast("long").alias("n_distinct_words"), F.col("lines.n").cast("long").alias("n_lines"),
-        F.col("n_upper").cast("long").alias("n_upper"), F.col("n_stops").cast("long").alias("n_stops"))
+        F.col("n_upper").cast("long").alias("n_upper"), F.col("n_stops").cast("long").alias("n_stops"),
+        F.col("n_mark_runs").cast("long").alias("n_mark_runs"), F.col("n_plain_words").cast("long").alias("n_plain_words"))
 
 
 @dataclass(frozen=True)
@@ -98,6 +104,8 @@ RULES = (
     Rule("variety", "try_divide(n_distinct_words, sqrt(n_words))", (4, ANY), (2.5, ANY)),
     Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", (0, 0.1), (0, 0.3)),
     Rule("capitals", "try_divide(n_upper, word_chars)", (0, 0.15), (0, 0.4)),
+    Rule("mark_runs", "try_divide(n_mark_runs, n_words)", (0, 0.05), (0, 0.2)),
+    Rule("plain_words", "try_divide(n_plain_words, n_words)", (0.7, 1), (0.4, 1)),
     Rule("sentences", "try_divide(n_words, n_stops)", (2, 60), (1.2, 200)),
 )
 
@@ -126,7 +134,9 @@ def estimate_trust(votes: DataFrame, rules: tuple[Rule, ...] = RULES, rounds: in
     most three to the power of the number of rules remain)."""
     names = [rule.name for rule in rules]
     patterns = stage(votes.groupBy(*names).agg(F.count("*").alias("n")), "vote-patterns").coalesce(1)
-    trust = RuleTrust(0.8, dict.fromkeys(names, 0.9), dict.fromkeys(names, 0.3))
+    # To begin with, a bad text is taken to break some rules, not most: there are several kinds
+    # of bad texts, and each would otherwise pass for good by the rules made for the others.
+    trust = RuleTrust(0.8, dict.fromkeys(names, 0.95), dict.fromkeys(names, 0.7))
     for _ in range(rounds):
         good = F.col("n") * F.col("p")
         bad = F.col("n") * (1 - F.col("p"))

@@ -36,3 +36,12 @@ def test_verdict_follows_most_rules(spark):
     bad = [(100 + i, " ".join(f"{w.upper()}$$##" for k in range(40) for w in words(i * 40 + k))) for i in range(10)]
     docs = spark.createDataFrame(good + bad, "doc_id long, text string")
     assert {row.doc_id: row.kept for row in judge_texts(docs).collect()} == {i: i < 100 for i, _ in good + bad}
+
+
+def test_several_kinds_of_bad_texts_are_told_apart(spark):
+    prose = lambda i: [f"{a}{b}" for k in range(60) for a, b in [("some", "thing"), ("read", "abcdefgh"[(i + k) % 8:]), ("w", "xyzuv"[k % 5:] + "o" * (k % 7)), ("well", ".")]]
+    texts = {i: " ".join(prose(i)) for i in range(80)}
+    texts |= {100 + i: " ".join(f"{word}***" for word in prose(i)) for i in range(6)}
+    texts |= {200 + i: " ".join(f"{word.upper().strip('.')}" for word in prose(i)[:40] * 2) for i in range(6)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {row.doc_id: row.kept for row in judge_texts(docs).collect()} == {i: i < 100 for i in texts}
