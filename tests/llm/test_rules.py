@@ -39,9 +39,10 @@ def test_verdict_follows_most_rules(spark):
 
 
 def test_several_kinds_of_bad_texts_are_told_apart(spark):
-    prose = lambda i: [f"{a}{b}" for k in range(60) for a, b in [("some", "thing"), ("read", "abcdefgh"[(i + k) % 8:]), ("w", "xyzuv"[k % 5:] + "o" * (k % 7)), ("well", ".")]]
+    word = lambda n: "".join(chr(97 + n * 7919 // 26**place % 26) for place in range(5))
+    prose = lambda i: [word(i * 1000 + k) + ("." if k % 9 == 8 else "") for k in range(150)]
     texts = {i: " ".join(prose(i)) for i in range(80)}
-    texts |= {100 + i: " ".join(f"{word}***" for word in prose(i)) for i in range(6)}
-    texts |= {200 + i: " ".join(f"{word.upper().strip('.')}" for word in prose(i)[:40] * 2) for i in range(6)}
+    texts |= {100 + i: "*** ".join(prose(i)) for i in range(6)}
+    texts |= {200 + i: " ".join(prose(i) + prose(i)[:60]).upper().replace(".", "") for i in range(6)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert {row.doc_id: row.kept for row in judge_texts(docs).collect()} == {i: i < 100 for i in texts}
