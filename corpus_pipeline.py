@@ -20,13 +20,13 @@ from ratingflow.sources.tables import read_table
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose quality score is at least 0.7."""
     model = quality.learn_quality(docs, read_table(spark, folder, "labels"))
-    kept = quality.score_quality(docs, model)
-    return kept.where(F.col("score") >= 0.7).select(*docs.columns)
+    kept = quality.score_quality(docs, model, "__quality")
+    return kept.where(F.col("__quality") >= 0.7).drop("__quality")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that 10 or more of them share."""
-    return line_dedup.drop_common_lines(docs, min_documents=10).select(*docs.columns)
+    return line_dedup.drop_common_lines(docs, min_documents=10, with_counts=False)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -71,14 +71,16 @@ def line_key(line: Column) -> Column:
     return F.when(key != "", F.unhex(F.md5(key)))
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4) -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4,
+                      with_counts: bool = True) -> DataFrame:
     """``docs`` without the lines that at least ``min_documents`` rows have.
 
     Such a line is dropped in every document, with all its repetitions. The other
     lines stay in order, joined by line feeds. ``n_lines`` (before) and
-    ``n_dropped`` are added, replacing columns of those names. A null or empty
-    text is one empty line, which is never dropped, and stays null or empty. Each
-    row counts as a document, also one that repeats another.
+    ``n_dropped`` are added, replacing columns of those names, unless ``with_counts``
+    is false: then all columns but the text stay as they are. A null or empty text
+    is one empty line, which is never dropped, and stays null or empty. Each row
+    counts as a document, also one that repeats another.
     """
     spark = docs.sparkSession
     key = row_key(F.col("doc_id"), F.col("text"))
@@ -103,14 +105,17 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4
         .join(common, "line", "left_semi")
         .groupBy("row").agg(F.sort_array(F.collect_set("at")).alias("at"))
     )
-    columns = [F.col(name) for name in docs.columns if name not in ("text", "n_lines", "n_dropped")]
     joined = docs.withColumn("__row", key).join(
         dropped.select(F.col("row").alias("__row"), F.col("at").alias("__at")), "__row", "left")
+    text = F.when(F.col("__at").isNull(), F.col("text")).otherwise(
+        F.array_join(_without(lines, F.col("__at")), "\n")).alias("text")
+    if not with_counts:
+        return joined.select(*[text if name == "text" else F.col(name) for name in docs.columns])
+    columns = [F.col(name) for name in docs.columns if name not in ("text", "n_lines", "n_dropped")]
     n_dropped = F.coalesce(F.size("__at"), F.lit(0))
     return joined.select(
         *columns,
-        F.when(F.col("__at").isNull(), F.col("text"))
-        .otherwise(F.array_join(_without(lines, F.col("__at")), "\n")).alias("text"),
+        text,
         F.size(lines).cast("long").alias("n_lines"),
         F.when(F.col("__at").isNull(), 0).otherwise(n_dropped).cast("long").alias("n_dropped"),
     )

@@ -128,10 +128,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000
     return fit_quality([(bytes(row.text), row.quality) for row in rows])
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with ``score``, the probability that the whole text is good.
+def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
+    """``docs`` with ``column``, the probability that the whole text is good.
 
-    Null texts score as empty ones. A column ``score`` of the input is replaced.
+    Null texts score as empty ones. An input column of that name is replaced.
     """
     keep_batches_small(docs.sparkSession)
 
@@ -140,4 +140,4 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         for texts in batches:
             yield pd.Series(model.scores([text or b"" for text in texts]))
 
-    return docs.withColumn("score", score(F.col("text").cast("binary")))
+    return docs.withColumn(column, score(F.col("text").cast("binary")))
