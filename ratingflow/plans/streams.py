@@ -19,6 +19,7 @@ from ratingflow.operators.catalog import scan_catalog
 from ratingflow.operators.merge import merge_preview
 from ratingflow.operators.ratings import parse_rating_messages, scan_rating_file_lines
 from ratingflow.operators.rollup import FREQUENT, QUIET, AlertPreset
+from ratingflow.operators.windows import ROLLUP_WINDOW_DAYS
 from ratingflow.plans.batch import accepted_rollup_rows, next_catalog
 from ratingflow.session import existing_paths, keep_all_progress, new_run_folder, use_rocksdb_state, use_utc
 from ratingflow.sources.files import stream_rating_folder
@@ -27,6 +28,7 @@ from ratingflow.sources.topic import after_offsets, latest_offsets, message_file
 from ratingflow.streaming import jobs
 from ratingflow.streaming.current import CurrentRatings, start_current_ratings
 from ratingflow.streaming.history import load_history
+from ratingflow.streaming.late import LateRatings, Windows, start_late_ratings
 from ratingflow.streaming.retitling import RetitledRollup
 from ratingflow.streaming.sinks import AlertFolder, KeyedRollupTable
 
@@ -223,6 +225,16 @@ def stream_watermark_progress(spark: SparkSession, folder: str) -> DataFrame:
     return _progress_frame(spark, {"rollup_final": rollup, "alerts_frequent": alerts})
 
 
+def late_ratings(messages: DataFrame, run: str, preset: AlertPreset = FREQUENT) -> DataFrame:
+    """Per micro-batch of a topic stream, the ratings too late for their 30-day window and
+    those too late for all alert windows of ``preset``; kept under ``run``."""
+    report = LateRatings(os.path.join(run, "late_ratings"), [
+        Windows("rollup", ROLLUP_WINDOW_DAYS, ROLLUP_WINDOW_DAYS), Windows(f"alerts_{preset.name}", preset.window_days, 1)])
+    query = start_late_ratings(parse_rating_messages(messages), report, os.path.join(run, "late-ratings"), jobs.BOUNDED)
+    jobs.await_queries([query], bounded=True)
+    return report.read(messages.sparkSession)
+
+
 def alert_feed_read(spark: SparkSession, folder: str) -> DataFrame:
     """The alert topic read as a stream from its earliest message, each value
     decoded as text and written to a line sink."""
