@@ -94,12 +94,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data in every document: counts and places."""
+    """Personal data in every document: how much is written plainly, and all places."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = pii.find_personal_data(docs, pii.learn_personal_data(docs))
     listed = lambda name: F.array_join(F.transform(
         name, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    count = lambda kind: F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id", *map(count, pii.KINDS),
         F.sha2(listed("strict").cast("binary"), 256).alias("base_sha256"), listed("found").alias("spans"))

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -72,6 +73,20 @@ def test_digests_of_what_is_left_without_shared_lines(spark, tables):
         assert row.kept_sha256 == hashlib.sha256("\n".join(kept).encode()).hexdigest()
 
 
+def test_personal_data_counts_are_of_plain_matches(spark, tmp_path):
+    # All personal data here is made up for the test.
+    rng = random.Random(8)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    phone = lambda: f"({rng.randint(200, 999)}) 555-{digits(4)}"
+    rows = [(i, f"some words {digits(rng.randint(3, 12))} then +1 {phone()} and mail{i}@example.com id={digits(16)}x") for i in range(400)]
+    rows.append((900, f"call me at {phone()} today, or write to a@b.example"))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: row for row in queries.personal_data_spans(spark, str(tmp_path)).collect()}[900]
+    assert [span.split(":")[0] for span in found.spans.split(",")] == ["phone", "email"]
+    assert (found.n_email, found.n_ip, found.n_card, found.n_phone) == (1, 0, 0, 0)
+    assert found.base_sha256 == hashlib.sha256(found.spans.split(",")[1].encode()).hexdigest()
+
+
 def test_pipeline_keeps_the_columns_of_its_documents(spark, tables):
     names = spark.read.parquet(f"{tables[0]}/documents.parquet").columns
     found = corpus_pipeline.run(spark, tables[0])
