@@ -6,6 +6,7 @@ from pyspark.sql.utils import StreamingQueryException
 
 from ratingflow.operators import catalog as cat
 from ratingflow.operators.rollup import AlertPreset, FREQUENT
+from ratingflow.plans import streams
 from ratingflow.sources.files import stream_rating_folder
 from ratingflow.streaming import jobs
 from ratingflow.streaming.sinks import AlertFolder, KeyedRollupTable
@@ -179,3 +180,24 @@ def test_jdbc_merge_replaces_rows_by_window_and_id():
     assert "WHEN MATCHED THEN UPDATE SET title = s.title, rating_count = s.rating_count" in statement
     assert statement.endswith("VALUES (s.window_start, s.movie_id, s.title, s.rating_count, "
                               "s.rating_sum, s.unique_rating_count)")
+
+
+@pytest.mark.parametrize("job, state", [
+    (streams.rollup_file_stream, "file-rollup-early/rollup-early"), (streams.anomaly_file_stream, "file-alerts-*/alerts-*")])
+def test_file_streams_keep_state_in_few_partitions(spark, tmp_path, monkeypatch, job, state):
+    landing, shared = tmp_path / "landing", tmp_path / "shared"
+    landing.mkdir()
+    for day in range(1, 4):
+        (landing / f"{day}.csv").write_text(f"date\n2020-01-0{day},1,u,4\n2020-01-0{day},1,v,5\n")
+    spark.createDataFrame([(1, "1,2000,One")], "line_no long, line string").write.parquet(str(tmp_path / "movie_titles.parquet"))
+    for module in (streams, jobs):
+        monkeypatch.setattr(module, "new_run_folder", lambda spark, name: str(shared / name))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "9")
+    try:
+        assert job(spark, str(landing), str(tmp_path)).count() > 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [path.name for path in shared.glob(f"{state}/state/0/*") if path.name.isdigit()]
+    assert len(partitions) == streams.FILE_STREAM_PARTITIONS
+    assert (shared / "titles").exists()  # the catalog is parsed once, at the start
