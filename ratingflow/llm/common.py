@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.session import new_run_folder
+from ratingflow.session import keep_batches_small, new_run_folder
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -57,9 +57,3 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = new_run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def keep_batches_small(spark: SparkSession, max_bytes: int = 16 * 1024 * 1024) -> None:
-    """Bound the size of the batches that Python workers get, as a few very long
-    texts would otherwise make a batch of many rows too large for their memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(max_bytes))

@@ -82,3 +82,13 @@ def test_catalog_changes(spark):
     assert {tuple(row) for row in cat.catalog_changes(old, new).collect()} == {
         (1, "removed", "One", None, 2000, None), (2, "retitled", "Two", "two", 2001, 2002), (2, "redated", "Two", "two", 2001, 2002),
         (4, "redated", "Four", "Four", 2003, None), (5, "added", None, None, None, 2000)}
+
+
+def test_rounds_of_item_offsets_write_no_tables(spark, tmp_path, monkeypatch):
+    rows = [(f"u{u}", i, 1 + (u * i) % 5) for u in range(40) for i in range(1, 9) if (u + i) % 3]
+    ratings = spark.createDataFrame(rows, "user_id string, item_id int, rating int")
+    folders = iter(range(1000))
+    monkeypatch.setattr(raters, "new_run_folder", lambda spark, name: str(tmp_path / f"{name}-{next(folders)}"))
+    assert raters.item_offsets(ratings, 3.0, 5.0, tolerance=1e-9).count() == 8
+    (lists,) = tmp_path.iterdir()
+    assert spark.read.parquet(str(lists)).count() == 40
