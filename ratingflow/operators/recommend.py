@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingflow.operators.joins import broadcast_if_small
+from ratingflow.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from ratingflow.session import new_run_folder
 
 LIKED_FROM = 4
@@ -61,17 +61,21 @@ def title_recommendations(current: DataFrame, similar: DataFrame, catalog: DataF
     """For each rater the ``limit`` items with the most points that they haven't rated.
 
     Every item that a rater likes gives points to its similar items, from SIMILAR_TITLES for
-    the first down to 1. Rated items are grouped together with the points, so leaving them out
-    needs no further shuffle.
+    the first down to 1. The ratings are brought together by rater before they give points, so
+    a shuffle carries each rating once and none of the points.
     """
     titles = broadcast_if_small(catalog.select("item_id", "title"))
-    rated = current.join(titles, "item_id", "left_semi")
-    points = broadcast_if_small(similar.select(
-        "item_id", "similar_id", (SIMILAR_TITLES + 1 - F.col("position")).cast("long").alias("points")))
-    given = rated.where(F.col("rating") >= LIKED_FROM).join(points, "item_id").select(
-        "user_id", F.col("similar_id").alias("item_id"), "points", F.lit(False).alias("rated"))
-    known = rated.select("user_id", "item_id", F.lit(0).cast("long").alias("points"), F.lit(True).alias("rated"))
-    scores = given.unionByName(known).groupBy("user_id", "item_id").agg(
+    entry = lambda item, points, rated: F.struct(
+        F.col(item).alias("item_id"), points.cast("long").alias("points"), F.lit(rated).alias("rated"))
+    given = similar.groupBy("item_id").agg(
+        F.collect_list(entry("similar_id", SIMILAR_TITLES + 1 - F.col("position"), False)).alias("given"))
+    # An item's list takes some sixteen times the space that is counted for it.
+    given = broadcast_if_small(given, DEFAULT_BROADCAST_BYTES // 16)
+    rated = current.join(titles, "item_id", "left_semi").repartition("user_id").join(given, "item_id", "left")
+    itself = F.array(entry("item_id", F.lit(0), True))
+    gives = (F.col("rating") >= LIKED_FROM) & F.col("given").isNotNull()
+    entries = rated.select("user_id", F.explode(F.when(gives, F.concat(itself, "given")).otherwise(itself)).alias("entry"))
+    scores = entries.select("user_id", "entry.*").groupBy("user_id", "item_id").agg(
         F.sum("points").alias("score"), F.max("rated").alias("rated"))
     best = _best(scores.where(~F.col("rated")), "user_id", "score", "item_id", limit)
     return best.join(titles, "item_id").select("user_id", "position", "item_id", "title", "score")

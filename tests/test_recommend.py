@@ -5,8 +5,10 @@ import os
 from ratingflow.operators import catalog as cat, recommend
 from ratingflow.operators.ratings import parse_rating_messages
 from ratingflow.operators.surges import rating_surges
+from ratingflow.schemas import TOPIC_MESSAGE
 from ratingflow.sources.topic import message_file_stream
 from ratingflow.streaming import jobs
+from ratingflow.streaming.current import current_values, newest_day, rating_arrivals
 from ratingflow.streaming.retitling import RetitledRollup
 from tests.helpers import catalog_lines, messages
 
@@ -62,3 +64,15 @@ def test_new_catalog_reaches_stored_rows_and_earlier_ratings(spark, scratch):
     rollup.titles.deliver(titles(spark, "Eins"), 2)
     jobs.await_queries([stream()], bounded=True)
     assert read() == {"1": ("Eins", 1), "2": ("Two", 1), "3": ("Three", 1), "4": ("Four", 2)}
+
+
+def test_current_ratings_and_recommendations_shuffle_each_rating_once(spark):
+    plan = lambda frame: frame._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    messages = spark.createDataFrame([], TOPIC_MESSAGE)
+    assert plan(current_values(newest_day(rating_arrivals(messages)))).count("Exchange hashpartitioning") == 1
+    current = spark.createDataFrame([("u", 1, 5), ("u", 2, 3)], "user_id string, item_id int, rating int")
+    catalog = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "item_id int, title string")
+    similar = spark.createDataFrame([(1, 2, 1), (1, 3, 2), (2, 1, 1)], "item_id int, similar_id int, position int")
+    found = recommend.title_recommendations(current, similar, catalog)
+    assert [tuple(row) for row in found.collect()] == [("u", 1, 3, "c", 9)]
+    assert plan(found).count("Exchange hashpartitioning(user_id") == 1
