@@ -1,6 +1,7 @@
 """Recommendations, surges and catalog deliveries worked out by hand on small made-up ratings."""
 
 import os
+import re
 
 from ratingflow.operators import catalog as cat, recommend
 from ratingflow.operators.ratings import parse_rating_messages
@@ -76,3 +77,22 @@ def test_current_ratings_and_recommendations_shuffle_each_rating_once(spark):
     found = recommend.title_recommendations(current, similar, catalog)
     assert [tuple(row) for row in found.collect()] == [("u", 1, 3, "c", 9)]
     assert plan(found).count("Exchange hashpartitioning(user_id") == 1
+
+
+def test_similar_titles_across_blocks_of_ids_without_grouping_by_pair(spark):
+    """Made-up likes of ids in several blocks, held against pairs counted one by one."""
+    ids = [-5, 1, 2, 511, 512, 513, 1024, 90000, 90001]
+    liked = {f"u{n}": sorted({ids[n * k % len(ids)] for k in (1, 2, 4, 5)}) for n in range(40)}
+    catalog = spark.createDataFrame([(item, f"t{item}") for item in ids], "item_id int, title string")
+    current = spark.createDataFrame([(user, item, 4) for user, items in liked.items() for item in items],
+                                    "user_id string, item_id int, rating int")
+    raters = {item: {user for user, items in liked.items() if item in items} for item in ids}
+    expected = []
+    for item in ids:
+        scores = [(-len(raters[item] & raters[other]) / len(raters[item] | raters[other]), other) for other in ids if other != item]
+        best = sorted(score for score in scores if score[0] < 0)[:3]
+        expected += [(item, place, other, len(raters[item] & raters[other]), -score) for place, (score, other) in enumerate(best, 1)]
+    found = recommend.similar_titles(current, catalog, limit=3)
+    columns = ["item_id", "position", "similar_id", "shared_raters", "similarity"]
+    assert sorted(tuple(row) for row in found.select(columns).collect()) == sorted(expected)
+    assert not re.search(r"hashpartitioning\(item_id#\d+, similar_id", found._jdf.queryExecution().executedPlan().toString())
