@@ -9,6 +9,7 @@ from ratingflow.operators.rollup import AlertPreset, FREQUENT
 from ratingflow.plans import streams
 from ratingflow.sources.files import stream_rating_folder
 from ratingflow.streaming import jobs
+from ratingflow.streaming.aggregates import windowed_rollup
 from ratingflow.streaming.sinks import AlertFolder, KeyedRollupTable
 from tests import small_stream as ss
 from tests.helpers import catalog_lines
@@ -201,3 +202,11 @@ def test_file_streams_keep_state_in_few_partitions(spark, tmp_path, monkeypatch,
     partitions = [path.name for path in shared.glob(f"{state}/state/0/*") if path.name.isdigit()]
     assert len(partitions) == streams.FILE_STREAM_PARTITIONS
     assert (shared / "titles").exists()  # the catalog is parsed once, at the start
+
+
+def test_distinct_ratings_are_counted_exactly(spark):
+    ratings = spark.range(3000).selectExpr(
+        "timestamp'2020-01-10' AS rated_at", "1 AS item_id", "CAST(nullif(id % 1000, 999) AS INT) AS rating")
+    totals = windowed_rollup(ratings)
+    assert [(row.rating_count, row.unique_rating_count) for row in totals.collect()] == [(3000, 999)]
+    assert totals.schema["unique_rating_count"].dataType.simpleString() == "bigint"
