@@ -210,3 +210,15 @@ def test_distinct_ratings_are_counted_exactly(spark):
     totals = windowed_rollup(ratings)
     assert [(row.rating_count, row.unique_rating_count) for row in totals.collect()] == [(3000, 999)]
     assert totals.schema["unique_rating_count"].dataType.simpleString() == "bigint"
+
+
+@pytest.mark.parametrize("mode", jobs.MODES)
+def test_file_streams_store_only_the_changes_of_their_state(spark, tmp_path, monkeypatch, mode):
+    spark.createDataFrame([(1, "1,2000,One")], "line_no long, line string").write.parquet(str(tmp_path / "movie_titles.parquet"))
+    write_landing(str(tmp_path / "landing"), [["2020-01-01,1,u,4"], ["2020-01-02,1,v,5"], ["2020-03-01,1,u,4"]])
+    monkeypatch.setattr(streams, "new_run_folder", lambda spark, name: str(tmp_path / "shared" / name))
+    table = streams.rollup_file_stream(spark, str(tmp_path / "landing"), str(tmp_path), mode)
+    assert table.agg(F.sum("rating_count")).first()[0] == (3 if mode == jobs.EARLY else 2)
+    state = tmp_path / "shared" / f"file-rollup-{mode}" / f"rollup-{mode}" / "state" / "0"
+    changes = {path.name for path in state.glob("*/*.changelog")}
+    assert {"1.changelog", "2.changelog", "3.changelog"} <= changes
